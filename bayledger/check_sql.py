@@ -3,7 +3,7 @@ tables. Tests run these next to the Spark jobs and compare the results."""
 
 from __future__ import annotations
 
-from .operators import cost_classes, kpis, scope, totals
+from .operators import cost_classes, kpis, scope, statements, totals
 from .sources import ledger, metrics
 
 
@@ -21,4 +21,9 @@ def check_sql() -> dict[str, str]:
         "kpi_profitability": kpis.KPI_PROFITABILITY_SQL,
         "kpi_cost_ratios": kpis.KPI_COST_RATIOS_SQL,
         "flagship_monthly_summary": kpis.FLAGSHIP_MONTHLY_SUMMARY_SQL,
+        "pl_by_location": statements.PL_BY_LOCATION_SQL,
+        "pl_consolidated": statements.PL_CONSOLIDATED_SQL,
+        "balance_by_location": statements.BALANCE_BY_LOCATION_SQL,
+        "balance_consolidated": statements.BALANCE_CONSOLIDATED_SQL,
+        "four_wall_report": statements.FOUR_WALL_REPORT_SQL,
     }

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import cost_classes as cc
-from ..operators import kpis, ops, scope, totals
+from ..operators import kpis, ops, scope, statements, totals
 from ..operators.scope import Scope
 from ..sources import metrics
 from ..sources.ledger import typed_ledger
@@ -157,3 +157,31 @@ def kpi_scorecard_by_location(spark: SparkSession, folder: str,
     inp = Inputs(spark, folder)
     return kpis.kpi_scorecard_by_location(inp.ledger, inp.cost_classes, inp.metrics_long,
                                           inp.calendar, inp.resolve(sel))
+
+
+def pl_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly profit-and-loss statement per store."""
+    inp = Inputs(spark, folder)
+    return statements.pl_by_location(inp.ledger, inp.cost_classes)
+
+
+def pl_consolidated(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly profit-and-loss statement over every location together."""
+    inp = Inputs(spark, folder)
+    return statements.pl_consolidated(inp.ledger, inp.cost_classes)
+
+
+def balance_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly balance sheet per store."""
+    return statements.balance_by_location(Inputs(spark, folder).ledger)
+
+
+def balance_consolidated(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly balance sheet over every location together."""
+    return statements.balance_consolidated(Inputs(spark, folder).ledger)
+
+
+def four_wall_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-wall expenses, profit and cost shares per store and consolidated."""
+    inp = Inputs(spark, folder)
+    return statements.four_wall_report(inp.ledger, inp.cost_classes)
