@@ -8,9 +8,10 @@ compose live in `bayledger.operators` and take DataFrames.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import cost_classes as cc
-from ..operators import kpis, ops, scope, statements, totals
+from ..operators import forecast, kpis, mart, ops, scope, statements, stores, totals, trends
 from ..operators.scope import Scope
 from ..sources import metrics
 from ..sources.ledger import typed_ledger
@@ -185,3 +186,141 @@ def four_wall_report(spark: SparkSession, folder: str) -> DataFrame:
     """Four-wall expenses, profit and cost shares per store and consolidated."""
     inp = Inputs(spark, folder)
     return statements.four_wall_report(inp.ledger, inp.cost_classes)
+
+
+def _series_with_total(spark, folder, sel, build) -> DataFrame:
+    inp = Inputs(spark, folder)
+    return stores.with_fleet_total(build(inp.ledger, inp.resolve(sel)))
+
+
+def store_revenue(spark: SparkSession, folder: str, sel: Scope | None = None) -> DataFrame:
+    """Monthly revenue per store with a fleet row."""
+    return _series_with_total(spark, folder, sel, stores.revenue_series)
+
+
+def store_gross_profit(spark: SparkSession, folder: str, sel: Scope | None = None) -> DataFrame:
+    """Monthly gross profit per store with a fleet row."""
+    return _series_with_total(spark, folder, sel, stores.gross_profit_series)
+
+
+def store_four_wall_ebitda(spark: SparkSession, folder: str,
+                           sel: Scope | None = None) -> DataFrame:
+    """Monthly four-wall EBITDA per store with a fleet row."""
+    return _series_with_total(spark, folder, sel, stores.four_wall_ebitda_series)
+
+
+def store_cash(spark: SparkSession, folder: str, sel: Scope | None = None) -> DataFrame:
+    """Monthly cash per store with a fleet row."""
+    return _series_with_total(spark, folder, sel, stores.cash_series)
+
+
+def _cars(inp: Inputs, rs) -> DataFrame:
+    return stores.cars_series(inp.metrics_long, inp.ledger, rs)
+
+
+def store_cars(spark: SparkSession, folder: str, sel: Scope | None = None) -> DataFrame:
+    """Monthly cars serviced per store over all months, with a fleet row."""
+    inp = Inputs(spark, folder)
+    return stores.with_fleet_total(_cars(inp, inp.resolve(sel)))
+
+
+def store_ebitda_per_car(spark: SparkSession, folder: str, sel: Scope | None = None) -> DataFrame:
+    """Four-wall EBITDA per car per store; the fleet row adds the store ratios."""
+    inp = Inputs(spark, folder)
+    rs = inp.resolve(sel)
+    return stores.with_fleet_total(
+        stores.ratio_series(stores.four_wall_ebitda_series(inp.ledger, rs), _cars(inp, rs)))
+
+
+def store_aro(spark: SparkSession, folder: str, sel: Scope | None = None) -> DataFrame:
+    """Average repair order per store and month."""
+    inp = Inputs(spark, folder)
+    rs = inp.resolve(sel)
+    return stores.ratio_series(stores.revenue_series(inp.ledger, rs), _cars(inp, rs))
+
+
+def store_cpd_lhpc(spark: SparkSession, folder: str, sel: Scope | None = None) -> DataFrame:
+    """Cars per day and labor hours per car per store and month."""
+    inp = Inputs(spark, folder)
+    return ops.store_cpd_lhpc(inp.metrics_wide, inp.calendar, inp.ledger, inp.resolve(sel))
+
+
+def store_mom_change(spark: SparkSession, folder: str, sel: Scope | None = None) -> DataFrame:
+    """Per store, last month against the month before for six metrics."""
+    inp = Inputs(spark, folder)
+    rs = inp.resolve(sel)
+    values = stores.store_mom_values(inp.ledger, inp.metrics_wide, inp.calendar, rs)
+    return stores.store_mom_change(values, rs)
+
+
+def store_leaderboards(spark: SparkSession, folder: str, sel: Scope | None = None) -> DataFrame:
+    """Stores ranked per metric on the latest month."""
+    inp = Inputs(spark, folder)
+    rs = inp.resolve(sel)
+    change = stores.store_mom_change(
+        stores.store_mom_values(inp.ledger, inp.metrics_wide, inp.calendar, rs), rs)
+    top_n = len(set(rs.locations)) if rs.locations is not None else None
+    return stores.store_leaderboards(change, top_n)
+
+
+def store_tiles_formatted(spark: SparkSession, folder: str, sel: Scope | None = None) -> DataFrame:
+    """Display text of the store leaderboard tiles."""
+    return stores.store_tiles_formatted(store_leaderboards(spark, folder, sel))
+
+
+def _monthly_scorecard(spark, folder, sel):
+    inp = Inputs(spark, folder)
+    return kpis.monthly_scorecard(inp.ledger, inp.cost_classes, inp.metrics_long, inp.calendar,
+                                  inp.resolve(sel))
+
+
+def scorecard_formatted(spark: SparkSession, folder: str, sel: Scope | None = None) -> DataFrame:
+    """Display text of the scorecard."""
+    return trends.scorecard_formatted(kpi_scorecard(spark, folder, sel))
+
+
+def kpi_mom_growth(spark: SparkSession, folder: str, sel: Scope | None = None) -> DataFrame:
+    """Month-over-month growth of every scorecard line."""
+    return trends.kpi_mom_growth(_monthly_scorecard(spark, folder, sel))
+
+
+def kpi_growth_gauges(spark: SparkSession, folder: str, sel: Scope | None = None) -> DataFrame:
+    """Gauge table of eight KPIs."""
+    monthly = _monthly_scorecard(spark, folder, sel)
+    return trends.kpi_growth_gauges(monthly, trends.kpi_mom_growth(monthly))
+
+
+def fleet_mom_tiles(spark: SparkSession, folder: str, sel: Scope | None = None) -> DataFrame:
+    """Fleet tiles comparing the last two scorecard months."""
+    return trends.fleet_mom_tiles(_monthly_scorecard(spark, folder, sel))
+
+
+def _fleet_monthly_cars(spark, folder, sel) -> DataFrame:
+    inp = Inputs(spark, folder)
+    rs = inp.resolve(sel)
+    rows = scope.keep_scoped_labels(inp.metrics_long.filter("metric = 'cars'"), "location",
+                                    inp.ledger, rs)
+    return rows.groupBy("month").agg(F.sum("value").cast("double").alias("y"))
+
+
+def cars_forecast(spark: SparkSession, folder: str, sel: Scope | None = None) -> DataFrame:
+    """Three-month linear forecast of fleet cars serviced."""
+    return forecast.cars_forecast(_fleet_monthly_cars(spark, folder, sel))
+
+
+def actuals_with_forecast(spark: SparkSession, folder: str, sel: Scope | None = None) -> DataFrame:
+    """Monthly fleet cars followed by the three forecast months."""
+    return forecast.actuals_with_forecast(_fleet_monthly_cars(spark, folder, sel))
+
+
+def store_cars_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Three-month linear cars forecast per store, all stores in one job."""
+    rows = Inputs(spark, folder).metrics_long.filter("metric = 'cars'")
+    per_store = rows.groupBy("location_id", "month").agg(F.sum("value").cast("double").alias("y"))
+    return forecast.store_cars_forecast(per_store)
+
+
+def store_month_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Wide store-month fact table of ledger subtotals and operating metrics."""
+    inp = Inputs(spark, folder)
+    return mart.store_month_mart(inp.ledger, inp.cost_classes, inp.metrics_wide, inp.calendar)
