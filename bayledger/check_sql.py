@@ -4,7 +4,7 @@ tables. Tests run these next to the Spark jobs and compare the results."""
 from __future__ import annotations
 
 from .operators import cost_classes, kpis, scope, statements, totals
-from .sources import ledger, metrics
+from .sources import ledger, metrics, workbooks
 
 
 def check_sql() -> dict[str, str]:
@@ -26,4 +26,7 @@ def check_sql() -> dict[str, str]:
         "balance_by_location": statements.BALANCE_BY_LOCATION_SQL,
         "balance_consolidated": statements.BALANCE_CONSOLIDATED_SQL,
         "four_wall_report": statements.FOUR_WALL_REPORT_SQL,
+        "workbook_catalog": workbooks.WORKBOOK_CATALOG_SQL,
+        "ingest_pl_workbooks": workbooks.INGEST_PL_WORKBOOKS_SQL,
+        "ingest_balance_workbooks": workbooks.INGEST_BALANCE_WORKBOOKS_SQL,
     }

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..operators import cost_classes as cc
 from ..operators import forecast, kpis, mart, ops, scope, statements, stores, totals, trends
 from ..operators.scope import Scope
-from ..sources import metrics
+from ..sources import metrics, workbooks
 from ..sources.ledger import typed_ledger
 from ..sources.tables import Tables
 
@@ -324,3 +324,42 @@ def store_month_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Wide store-month fact table of ledger subtotals and operating metrics."""
     inp = Inputs(spark, folder)
     return mart.store_month_mart(inp.ledger, inp.cost_classes, inp.metrics_wide, inp.calendar)
+
+
+def workbook_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Every workbook file with its kind, period and validity."""
+    return workbooks.workbook_catalog(Tables(spark, folder).workbook_cells)
+
+
+def ingest_pl_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger rows from the P&L workbooks, with the Income scaffold."""
+    t = Tables(spark, folder)
+    return workbooks.ingest_pl_workbooks(t.workbook_cells, t.account_overrides, t.cost_classes)
+
+
+def ingest_balance_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger rows from the balance workbooks, with the ASSETS scaffold."""
+    t = Tables(spark, folder)
+    return workbooks.ingest_balance_workbooks(t.workbook_cells, t.account_overrides)
+
+
+def workbook_pl_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-store P&L statements straight from the P&L workbooks."""
+    t = Tables(spark, folder)
+    return statements.pl_by_location(ingest_pl_workbooks(spark, folder), t.cost_classes)
+
+
+def workbook_pl_consolidated(spark: SparkSession, folder: str) -> DataFrame:
+    """Consolidated P&L statement straight from the P&L workbooks."""
+    t = Tables(spark, folder)
+    return statements.pl_consolidated(ingest_pl_workbooks(spark, folder), t.cost_classes)
+
+
+def workbook_balance_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-store balance sheets straight from the balance workbooks."""
+    return statements.balance_by_location(ingest_balance_workbooks(spark, folder))
+
+
+def workbook_balance_consolidated(spark: SparkSession, folder: str) -> DataFrame:
+    """Consolidated balance sheet straight from the balance workbooks."""
+    return statements.balance_consolidated(ingest_balance_workbooks(spark, folder))
