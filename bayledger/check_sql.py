@@ -4,6 +4,7 @@ tables. Tests run these next to the Spark jobs and compare the results."""
 from __future__ import annotations
 
 from .operators import cost_classes, kpis, scope, statements, totals
+from .plans import ledger_merge
 from .sources import ledger, metrics, workbooks
 
 
@@ -29,4 +30,5 @@ def check_sql() -> dict[str, str]:
         "workbook_catalog": workbooks.WORKBOOK_CATALOG_SQL,
         "ingest_pl_workbooks": workbooks.INGEST_PL_WORKBOOKS_SQL,
         "ingest_balance_workbooks": workbooks.INGEST_BALANCE_WORKBOOKS_SQL,
+        "ledger_month_replace": ledger_merge.LEDGER_MONTH_REPLACE_SQL,
     }

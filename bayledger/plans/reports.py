@@ -15,6 +15,7 @@ from ..operators import forecast, kpis, mart, ops, scope, statements, stores, to
 from ..operators.scope import Scope
 from ..sources import metrics, workbooks
 from ..sources.ledger import typed_ledger
+from . import ledger_merge
 from ..sources.tables import Tables
 
 
@@ -363,3 +364,10 @@ def workbook_balance_statements(spark: SparkSession, folder: str) -> DataFrame:
 def workbook_balance_consolidated(spark: SparkSession, folder: str) -> DataFrame:
     """Consolidated balance sheet straight from the balance workbooks."""
     return statements.balance_consolidated(ingest_balance_workbooks(spark, folder))
+
+
+def ledger_month_replace(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger with store-months re-booked from the latest workbook files."""
+    t = Tables(spark, folder)
+    new_rows = ledger_merge.ingested_rows(t.workbook_cells, t.account_overrides, t.cost_classes)
+    return ledger_merge.ledger_month_replace(typed_ledger(t.ledger, ("source_file",)), new_rows)

@@ -15,8 +15,11 @@ from ..functions.columns import clean_money, month_start
 LEDGER_COLUMNS = ["location", "monthdt", "account", "account_num", "value", "controllable"]
 
 
-def typed_ledger(raw: DataFrame) -> DataFrame:
-    """One row per raw row, repeats kept: month as a date, value as decimal(18,2)."""
+def typed_ledger(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """One row per raw row, repeats kept: month as a date, value as decimal(18,2).
+
+    `extra` raw columns (such as source_file or loaded_at) are carried unchanged.
+    """
     return raw.select(
         F.col("location"),
         month_start("monthdt").alias("monthdt"),
@@ -24,16 +27,20 @@ def typed_ledger(raw: DataFrame) -> DataFrame:
         F.col("account_num").cast("int").alias("account_num"),
         clean_money("value").alias("value"),
         F.col("controllable"),
+        *[F.col(c) for c in extra],
     )
 
 
-def write_typed_ledger(ledger: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_typed_ledger(ledger: DataFrame, path: str) -> None:
     """Write the typed ledger partitioned by month, so month filters prune files.
 
-    Rows are clustered by month before the write so each task writes few files.
+    Rows are clustered by month before the write so each task writes few
+    files; only the months present in `ledger` are replaced (dynamic
+    partition overwrite), so a rerun after a stop leaves the same table.
     """
-    (ledger.repartition("monthdt")
-     .write.mode(mode).partitionBy("monthdt").parquet(path))
+    (ledger.repartition("monthdt").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy("monthdt").parquet(path))
 
 
 # Typed ledger over the raw table, for checking `typed_ledger` in DuckDB.
