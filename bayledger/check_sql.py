@@ -6,6 +6,7 @@ from __future__ import annotations
 from .operators import cost_classes, kpis, scope, statements, totals
 from .plans import ledger_merge
 from .sources import ledger, metrics, workbooks
+from .streaming import ledger_totals_stream, workbook_stream
 
 
 def check_sql() -> dict[str, str]:
@@ -31,4 +32,6 @@ def check_sql() -> dict[str, str]:
         "ingest_pl_workbooks": workbooks.INGEST_PL_WORKBOOKS_SQL,
         "ingest_balance_workbooks": workbooks.INGEST_BALANCE_WORKBOOKS_SQL,
         "ledger_month_replace": ledger_merge.LEDGER_MONTH_REPLACE_SQL,
+        "ingest_workbooks_stream": workbook_stream.INGEST_WORKBOOKS_STREAM_SQL,
+        "ledger_stream_account_totals": ledger_totals_stream.LEDGER_STREAM_ACCOUNT_TOTALS_SQL,
     }
