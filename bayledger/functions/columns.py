@@ -54,7 +54,8 @@ def parse_month_key(c: Column | str) -> Column:
     yy = F.regexp_extract(text, pattern, 1)
     mon = F.lower(F.regexp_extract(text, pattern, 2))
     month_no = F.element_at(_lookup(MONTH_ABBREVIATIONS), mon)
-    year = F.when(yy.cast("int") < TWO_DIGIT_YEAR_PIVOT, yy.cast("int") + 2000).otherwise(yy.cast("int") + 1900)
+    yy_num = yy.try_cast("int")
+    year = F.when(yy_num < TWO_DIGIT_YEAR_PIVOT, yy_num + 2000).otherwise(yy_num + 1900)
     return F.when(text.rlike(pattern) & month_no.isNotNull(), F.make_date(year, month_no, F.lit(1)))
 
 
@@ -63,7 +64,7 @@ def parse_month_year(c: Column | str) -> Column:
     text = strip_ws(c)
     pattern = r"^([A-Za-z]+)\s+([0-9]{4})$"
     month_no = F.element_at(_lookup(MONTH_NAMES), F.lower(F.regexp_extract(text, pattern, 1)))
-    year = F.regexp_extract(text, pattern, 2).cast("int")
+    year = F.regexp_extract(text, pattern, 2).try_cast("int")
     return F.when(text.rlike(pattern) & month_no.isNotNull(), F.make_date(year, month_no, F.lit(1)))
 
 
@@ -76,8 +77,8 @@ def parse_statement_date_month(c: Column | str) -> Column:
     pattern = r"([A-Za-z]+) ([0-9]{1,2}), ([0-9]{4})"
     found = F.regexp_extract(text, pattern, 0)
     month_no = F.element_at(_lookup(MONTH_NAMES), F.lower(F.regexp_extract(text, pattern, 1)))
-    day = F.regexp_extract(text, pattern, 2).cast("int")
-    year = F.regexp_extract(text, pattern, 3).cast("int")
+    day = F.regexp_extract(text, pattern, 2).try_cast("int")
+    year = F.regexp_extract(text, pattern, 3).try_cast("int")
     first = F.make_date(year, month_no, F.lit(1))
     valid_day = (day >= 1) & (day <= F.dayofmonth(F.last_day(first)))
     return F.when((found != "") & month_no.isNotNull() & valid_day, first)
