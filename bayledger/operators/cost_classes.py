@@ -46,7 +46,7 @@ def class_map(cost_classes: DataFrame) -> DataFrame:
 def with_cost_class(df: DataFrame, cost_classes: DataFrame) -> DataFrame:
     """Left-join the validated class onto rows by exact account label.
 
-    Apply it to aggregated rows (a trial balance), not to raw postings.
+    The map is small and broadcast, so the join runs inside the scan stage.
     """
     return df.join(bounded_broadcast(class_map(cost_classes)), "account", "left")
 
@@ -57,17 +57,14 @@ def cost_class_totals(ledger: DataFrame, cost_classes: DataFrame) -> DataFrame:
     Groups are (location, month) pairs with a row of account_num >= 4000;
     costs are S(7000, 7999) split by class.
     """
-    tb = (ledger.filter(F.col("account_num") >= 4000)
-          .groupBy("location", F.col("monthdt").alias("month"), "account_num", "account")
-          .agg(F.coalesce(F.sum("value"), F.lit(0)).alias("value")))
-    tb = with_cost_class(tb, cost_classes)
+    rows = with_cost_class(ledger.filter(F.col("account_num") >= 4000), cost_classes)
     store_costs = in_open_range("account_num", 7000, 7999)
 
     def total(cond):
         return F.coalesce(F.sum(F.when(store_costs & cond, F.col("value"))), F.lit(0)).cast(MONEY)
 
     cls = F.col("cost_class")
-    return (tb.groupBy("location", "month")
+    return (rows.groupBy("location", F.col("monthdt").alias("month"))
             .agg(total(cls == CONTROLLABLE).alias("controllable"),
                  total(cls == UNCONTROLLABLE).alias("uncontrollable"),
                  total(cls.isNull() | ~cls.isin(CONTROLLABLE, UNCONTROLLABLE)).alias("unclassed")))

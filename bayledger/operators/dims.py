@@ -1,8 +1,14 @@
 """Joins to small dimension tables.
 
-A dimension (store list, calendar, account maps) is broadcast only after its
-row count has been checked against a bound; above the bound the join is left
-to the planner, which shuffles both sides on the key.
+A stored dimension (store list, calendars, account maps) is broadcast only
+after its row count has been checked against a bound; above the bound the
+join is left to the planner, which shuffles both sides on the key.
+
+Tables derived from facts (one row per workbook file, per store, per month)
+are not counted up front, which would cost an extra pass over the facts;
+their joins are left to adaptive execution, which broadcasts a side only
+when its measured shuffle output is under the adaptive broadcast threshold
+and otherwise keeps the sort-merge join.
 """
 
 from __future__ import annotations
@@ -11,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest dimension, in rows, that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 500_000
 
 
 def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

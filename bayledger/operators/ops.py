@@ -68,8 +68,7 @@ def store_cpd_lhpc(wide: DataFrame, calendar: DataFrame, ledger: DataFrame,
                    rs: ResolvedScope) -> DataFrame:
     """Cars per day (no store-count divisor) and labor hours per car per store-month."""
     rows = keep_scoped_labels(
-        wide.filter(month_in_window("month", rs) & F.col("cars").isNotNull()),
-        "location", ledger, rs)
+        wide.filter(month_in_window("month", rs) & F.col("cars").isNotNull()), "location", rs)
     wd = bounded_broadcast(calendar.select("month", "workdays"))
     return (rows.join(wd, "month", "inner")
             .select("location", "month", "cars", "workdays",

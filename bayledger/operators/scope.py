@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import null_safe_isin
+from ..sources.ledger import RAW_MONTH
 
 # Ledger locations that are bookkeeping buckets rather than stores.
 PSEUDO_LOCATIONS = ("Admin", "Not Specified", "Saranac")
@@ -44,10 +45,23 @@ class Scope:
 
 @dataclass(frozen=True)
 class ResolvedScope:
+    """A selection with literal window bounds.
+
+    `selectable` lists every ledger location left after the pseudo filter
+    (None stands for the NULL location); it is one entry per store, so it is
+    kept as a literal set and metric rows are matched against it without
+    another pass over the ledger.
+    """
+
     locations: tuple | None
     start: dt.date
     end: dt.date
     excluded: tuple
+    selectable: tuple = ()
+
+    @property
+    def selected(self) -> tuple:
+        return self.locations if self.locations is not None else self.selectable
 
     @property
     def end_month(self) -> dt.date:
@@ -100,16 +114,29 @@ def _floor_month(d: dt.date) -> dt.date:
 
 
 def resolve(ledger: DataFrame, scope: Scope | None = None) -> ResolvedScope:
-    """Fix the window to literal dates, computing the default from the ledger."""
+    """Fix the window to literal dates and list the selectable locations.
+
+    One aggregate over the ledger's month and location columns gives the
+    latest month and the distinct locations (one per store); both are
+    merged per partition before the final step.
+    """
     scope = scope or Scope()
-    start, end = scope.start, scope.end
-    if start is None or end is None:
-        row = default_window(ledger, scope.excluded).first()
-        if row is None or row["end_month"] is None:
-            raise ValueError("the ledger has no rows outside pseudo-locations; no default window")
-        start = start if start is not None else row["start_month"]
-        end = end if end is not None else row["end_month"]
-    return ResolvedScope(scope.locations, start, _floor_month(end), scope.excluded)
+    rows = filter_pseudo_locations(ledger, scope.excluded)
+    row = rows.agg(F.max("monthdt").alias("end_month"),
+                   F.collect_set("location").alias("locs"),
+                   F.max(F.col("location").isNull()).alias("has_null")).first()
+    if row is None or row["end_month"] is None:
+        raise ValueError("the ledger has no rows outside pseudo-locations; no report window")
+    end = scope.end if scope.end is not None else row["end_month"]
+    start = scope.start if scope.start is not None else _add_months(
+        _floor_month(row["end_month"]), -(DEFAULT_WINDOW_MONTHS - 1))
+    selectable = tuple(sorted(row["locs"])) + ((None,) if row["has_null"] else ())
+    return ResolvedScope(scope.locations, start, _floor_month(end), scope.excluded, selectable)
+
+
+def _add_months(d: dt.date, n: int) -> dt.date:
+    k = d.year * 12 + (d.month - 1) + n
+    return dt.date(k // 12, k % 12 + 1, 1)
 
 
 def month_in_window(month: Column | str, rs: ResolvedScope) -> Column:
@@ -117,31 +144,38 @@ def month_in_window(month: Column | str, rs: ResolvedScope) -> Column:
     return m.between(F.lit(rs.start), F.lit(rs.end_month))
 
 
+def _next_month(d: dt.date) -> dt.date:
+    return d.replace(year=d.year + 1, month=1) if d.month == 12 else d.replace(month=d.month + 1)
+
+
 def filter_scope(ledger: DataFrame, rs: ResolvedScope) -> DataFrame:
-    """Ledger rows of the selected locations in [start, end], repeats kept."""
-    out = filter_pseudo_locations(ledger, rs.excluded).filter(month_in_window("monthdt", rs))
+    """Ledger rows of the selected locations in [start, end], repeats kept.
+
+    When the ledger carries the raw month timestamp, a wider predicate on it
+    (whole months from the start's month to the end month) is added so the
+    scan skips row groups and month partitions outside the window.
+    """
+    out = ledger
+    if RAW_MONTH in ledger.columns:
+        lo = dt.datetime.combine(_floor_month(rs.start), dt.time())
+        hi = dt.datetime.combine(_next_month(rs.end_month), dt.time())
+        raw = F.col(RAW_MONTH)
+        out = out.filter((raw >= F.lit(lo).cast("timestamp_ntz"))
+                         & (raw < F.lit(hi).cast("timestamp_ntz")))
+    out = filter_pseudo_locations(out, rs.excluded).filter(month_in_window("monthdt", rs))
     if rs.locations is not None:
         out = out.filter(null_safe_isin("location", list(rs.locations)))
     return out
 
 
-def keep_scoped_labels(df: DataFrame, label_col: str, ledger: DataFrame,
-                       rs: ResolvedScope) -> DataFrame:
-    """Rows of `df` whose store label is a selected location.
+def keep_scoped_labels(df: DataFrame, label_col: str, rs: ResolvedScope) -> DataFrame:
+    """Rows of `df` whose store label is a selected location (NULL matches
+    NULL when the NULL location is selected)."""
+    return df.filter(null_safe_isin(label_col, list(rs.selected)))
 
-    With the default selection this is a null-safe semi-join to the
-    selectable locations, which are few (one row per store).
-    """
-    if rs.locations is not None:
-        return df.filter(null_safe_isin(label_col, list(rs.locations)))
-    locs = distinct_locations(ledger, rs.excluded).select(F.col("location").alias("_sel"))
-    return df.join(locs, df[label_col].eqNullSafe(locs["_sel"]), "left_semi")
 
-
-def selected_location_count(ledger: DataFrame, rs: ResolvedScope) -> int:
-    if rs.locations is not None:
-        return len(set(rs.locations))
-    return distinct_locations(ledger, rs.excluded).count()
+def selected_location_count(rs: ResolvedScope) -> int:
+    return len(set(rs.selected))
 
 
 # Default window over the typed ledger, for checking `default_window` in DuckDB.

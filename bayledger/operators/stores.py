@@ -36,11 +36,18 @@ def store_ledger_parts(ledger: DataFrame, rs: ResolvedScope) -> DataFrame:
 
 def with_fleet_total(series: DataFrame) -> DataFrame:
     """Append per month a row with location NULL: the sum of the store values
-    (NULLs skipped, 0 when all are NULL)."""
-    totals = (series.groupBy("month")
-              .agg(F.coalesce(F.sum("value"), F.lit(0.0)).alias("value"))
-              .select(F.lit(None).cast("string").alias("location"), "month", "value"))
-    return series.select("location", "month", "value").unionByName(totals)
+    (NULLs skipped, 0 when all are NULL).
+
+    One rollup over the store rows gives both levels, so the series is
+    computed once. Each (month, store) group holds exactly one store row, so
+    its sum is that row's value (NULL stays NULL).
+    """
+    agg = (series.rollup("month", "location")
+           .agg(F.grouping_id().alias("_gid"), F.sum("value").alias("_v")))
+    return (agg.filter(F.col("_gid") < 3)
+            .select(F.when(F.col("_gid") == 0, F.col("location")).alias("location"), "month",
+                    F.when(F.col("_gid") == 0, F.col("_v"))
+                    .otherwise(F.coalesce(F.col("_v"), F.lit(0.0))).alias("value")))
 
 
 def _series(parts: DataFrame, value: Column) -> DataFrame:
@@ -64,11 +71,10 @@ def cash_series(ledger: DataFrame, rs: ResolvedScope) -> DataFrame:
     return _series(store_ledger_parts(ledger, rs), F.col("r_cash"))
 
 
-def cars_series(metrics_long: DataFrame, ledger: DataFrame, rs: ResolvedScope) -> DataFrame:
+def cars_series(metrics_long: DataFrame, rs: ResolvedScope) -> DataFrame:
     """Cars serviced per (store label, month) over every month, window ignored."""
     rows = keep_scoped_labels(
-        metrics_long.filter((F.col("metric") == "cars") & F.col("location").isNotNull()),
-        "location", ledger, rs)
+        metrics_long.filter((F.col("metric") == "cars") & F.col("location").isNotNull()), "location", rs)
     return (rows.groupBy("location", "month")
             .agg(F.sum("value").cast("double").alias("value")))
 
@@ -90,10 +96,9 @@ def store_mom_values(ledger: DataFrame, wide: DataFrame, calendar: DataFrame,
                    .filter(F.col("location").isNotNull() & F.col("monthdt").isin(months))
                    .groupBy("location", F.col("monthdt").alias("month"))
                    .agg(range_total_or_null(4000, 4999).alias("revenue")))
-    ops_side = keep_scoped_labels(
-        wide.filter(F.col("location").isNotNull() & F.col("month").isin(months)),
-        "location", ledger, rs).select("location", "month", "cars", "emp_hours", "pmix",
-                                       "big5", "bay_time")
+    ops_side = (keep_scoped_labels(
+        wide.filter(F.col("location").isNotNull() & F.col("month").isin(months)), "location", rs)
+        .select("location", "month", "cars", "emp_hours", "pmix", "big5", "bay_time"))
     wd = bounded_broadcast(calendar.select("month", "workdays"))
     both = ledger_side.join(ops_side, ["location", "month"], "full").join(wd, "month", "left")
     return both.select(

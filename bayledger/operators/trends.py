@@ -44,11 +44,15 @@ def kpi_mom_growth(monthly: DataFrame, keys=()) -> DataFrame:
             .filter(F.col("growth").isNotNull()))
 
 
-def kpi_growth_gauges(monthly: DataFrame, growth: DataFrame) -> DataFrame:
+def kpi_growth_gauges(growth: DataFrame) -> DataFrame:
     """One row per gauge line: latest and previous growth x 100, their range
-    over the window and the change between the last two readings."""
-    lines = (monthly.filter(F.col("line_no").isin(GAUGE_LINES))
-             .select("line_no", "kpi").distinct())
+    over the window and the change between the last two readings.
+
+    Every gauge line has a row, with NULLs when it has too few readings.
+    """
+    spark = growth.sparkSession
+    lines = F.broadcast(spark.createDataFrame(
+        [(n, KPI_LINES[n]) for n in GAUGE_LINES], "line_no int, kpi string"))
     w = Window.partitionBy("line_no").orderBy(F.col("month").desc())
     g = (growth.filter(F.col("line_no").isin(GAUGE_LINES))
          .withColumn("_k", F.row_number().over(w))

@@ -61,8 +61,7 @@ def dashboard_outputs(inp: Inputs, rs: scope.ResolvedScope) -> dict:
             "line_no", "kpi", "col", "month", "value")
 
     def cars_points():
-        rows = scope.keep_scoped_labels(inp.metrics_long.filter("metric = 'cars'"), "location",
-                                        ledger, rs)
+        rows = scope.keep_scoped_labels(inp.metrics_long.filter("metric = 'cars'"), "location", rs)
         return rows.groupBy("month").agg(F.sum("value").cast("double").alias("y"))
 
     def mom_values():
@@ -73,17 +72,17 @@ def dashboard_outputs(inp: Inputs, rs: scope.ResolvedScope) -> dict:
         "scorecard_formatted": lambda: trends.scorecard_formatted(scorecard()),
         "kpi_mom_growth": lambda: trends.kpi_mom_growth(scorecard_monthly()),
         "kpi_growth_gauges": lambda: trends.kpi_growth_gauges(
-            scorecard_monthly(), trends.kpi_mom_growth(scorecard_monthly())),
+            trends.kpi_mom_growth(scorecard_monthly())),
         "fleet_mom_tiles": lambda: trends.fleet_mom_tiles(scorecard_monthly()),
         "store_revenue": lambda: stores.with_fleet_total(stores.revenue_series(ledger, rs)),
         "store_gross_profit": lambda: stores.with_fleet_total(stores.gross_profit_series(ledger, rs)),
         "store_four_wall_ebitda": lambda: stores.with_fleet_total(
             stores.four_wall_ebitda_series(ledger, rs)),
         "store_cash": lambda: stores.with_fleet_total(stores.cash_series(ledger, rs)),
-        "store_cars": lambda: stores.with_fleet_total(stores.cars_series(inp.metrics_long, ledger, rs)),
+        "store_cars": lambda: stores.with_fleet_total(stores.cars_series(inp.metrics_long, rs)),
         "store_ebitda_per_car": lambda: stores.with_fleet_total(stores.ratio_series(
             stores.four_wall_ebitda_series(ledger, rs),
-            stores.cars_series(inp.metrics_long, ledger, rs))),
+            stores.cars_series(inp.metrics_long, rs))),
         "store_mom_change": lambda: stores.store_mom_change(mom_values(), rs),
         "store_leaderboards": lambda: stores.store_leaderboards(
             stores.store_mom_change(mom_values(), rs),

@@ -14,7 +14,7 @@ from ..operators import cost_classes as cc
 from ..operators import forecast, kpis, mart, ops, scope, statements, stores, totals, trends
 from ..operators.scope import Scope
 from ..sources import metrics, workbooks
-from ..sources.ledger import typed_ledger
+from ..sources.ledger import LEDGER_COLUMNS, typed_ledger
 from . import ledger_merge
 from ..sources.tables import Tables
 
@@ -29,7 +29,7 @@ class Inputs:
 
     @property
     def ledger(self) -> DataFrame:
-        return typed_ledger(self.tables.ledger)
+        return typed_ledger(self.tables.ledger, keep_raw_month=True)
 
     @property
     def cost_classes(self) -> DataFrame:
@@ -53,12 +53,12 @@ class Inputs:
 
 def ledger_load(spark: SparkSession, folder: str) -> DataFrame:
     """The whole ledger typed for reporting."""
-    return Inputs(spark, folder).ledger
+    return Inputs(spark, folder).ledger.select(*LEDGER_COLUMNS)
 
 
 def filter_pseudo_locations(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger rows of stores only."""
-    return scope.filter_pseudo_locations(Inputs(spark, folder).ledger)
+    return scope.filter_pseudo_locations(Inputs(spark, folder).ledger).select(*LEDGER_COLUMNS)
 
 
 def default_window(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +74,7 @@ def distinct_locations(spark: SparkSession, folder: str) -> DataFrame:
 def filter_scope(spark: SparkSession, folder: str, sel: Scope | None = None) -> DataFrame:
     """Ledger rows of the selected stores and months."""
     inp = Inputs(spark, folder)
-    return scope.filter_scope(inp.ledger, inp.resolve(sel))
+    return scope.filter_scope(inp.ledger, inp.resolve(sel)).select(*LEDGER_COLUMNS)
 
 
 def account_range_sum(spark: SparkSession, folder: str, low: int = 4000, high: int = 4999,
@@ -216,7 +216,7 @@ def store_cash(spark: SparkSession, folder: str, sel: Scope | None = None) -> Da
 
 
 def _cars(inp: Inputs, rs) -> DataFrame:
-    return stores.cars_series(inp.metrics_long, inp.ledger, rs)
+    return stores.cars_series(inp.metrics_long, rs)
 
 
 def store_cars(spark: SparkSession, folder: str, sel: Scope | None = None) -> DataFrame:
@@ -287,8 +287,7 @@ def kpi_mom_growth(spark: SparkSession, folder: str, sel: Scope | None = None) -
 
 def kpi_growth_gauges(spark: SparkSession, folder: str, sel: Scope | None = None) -> DataFrame:
     """Gauge table of eight KPIs."""
-    monthly = _monthly_scorecard(spark, folder, sel)
-    return trends.kpi_growth_gauges(monthly, trends.kpi_mom_growth(monthly))
+    return trends.kpi_growth_gauges(trends.kpi_mom_growth(_monthly_scorecard(spark, folder, sel)))
 
 
 def fleet_mom_tiles(spark: SparkSession, folder: str, sel: Scope | None = None) -> DataFrame:
@@ -299,8 +298,7 @@ def fleet_mom_tiles(spark: SparkSession, folder: str, sel: Scope | None = None)
 def _fleet_monthly_cars(spark, folder, sel) -> DataFrame:
     inp = Inputs(spark, folder)
     rs = inp.resolve(sel)
-    rows = scope.keep_scoped_labels(inp.metrics_long.filter("metric = 'cars'"), "location",
-                                    inp.ledger, rs)
+    rows = scope.keep_scoped_labels(inp.metrics_long.filter("metric = 'cars'"), "location", rs)
     return rows.groupBy("month").agg(F.sum("value").cast("double").alias("y"))
 
 

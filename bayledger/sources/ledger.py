@@ -14,11 +14,19 @@ from ..functions.columns import clean_money, month_start
 
 LEDGER_COLUMNS = ["location", "monthdt", "account", "account_num", "value", "controllable"]
 
+# Hidden column carrying the raw month timestamp. A filter on the typed month
+# (a derived value) cannot reach the Parquet scan; a filter on this column
+# can, so report scopes add a matching predicate on it.
+RAW_MONTH = "_raw_monthdt"
 
-def typed_ledger(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+
+def typed_ledger(raw: DataFrame, extra: tuple[str, ...] = (),
+                 keep_raw_month: bool = False) -> DataFrame:
     """One row per raw row, repeats kept: month as a date, value as decimal(18,2).
 
-    `extra` raw columns (such as source_file or loaded_at) are carried unchanged.
+    `extra` raw columns (such as source_file or loaded_at) are carried
+    unchanged; `keep_raw_month` adds the raw month timestamp as RAW_MONTH for
+    scan-level month filters.
     """
     return raw.select(
         F.col("location"),
@@ -28,6 +36,7 @@ def typed_ledger(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
         clean_money("value").alias("value"),
         F.col("controllable"),
         *[F.col(c) for c in extra],
+        *([F.col("monthdt").alias(RAW_MONTH)] if keep_raw_month else []),
     )
 
 

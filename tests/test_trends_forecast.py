@@ -90,7 +90,7 @@ def test_mom_growth_matches_brute_force(spark, values):
 
 def test_gauges_need_two_readings(spark):
     rows = monthly_rows(spark, [10.0, 11.0], 1).unionByName(monthly_rows(spark, [4.0, 5.0, 6.0], 2))
-    g = {r["line_no"]: r for r in trends.kpi_growth_gauges(rows, trends.kpi_mom_growth(rows)).collect()}
+    g = {r["line_no"]: r for r in trends.kpi_growth_gauges(trends.kpi_mom_growth(rows)).collect()}
     assert g[1]["latest"] is None and g[1]["min_growth"] == pytest.approx(10.0)
     assert g[2]["latest"] == pytest.approx(20.0) and g[2]["previous"] == pytest.approx(25.0)
     assert g[2]["delta"] == pytest.approx(-5.0)
