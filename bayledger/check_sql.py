@@ -3,7 +3,7 @@ tables. Tests run these next to the Spark jobs and compare the results."""
 
 from __future__ import annotations
 
-from .operators import cost_classes, kpis, scope, statements, totals
+from .operators import cost_classes, forecast, kpis, mart, ops, scope, statements, stores, totals
 from .plans import ledger_merge
 from .sources import ledger, metrics, workbooks
 from .streaming import ledger_totals_stream, workbook_stream
@@ -11,6 +11,22 @@ from .streaming import ledger_totals_stream, workbook_stream
 
 def check_sql() -> dict[str, str]:
     return {
+        "store_revenue": stores.STORE_REVENUE_SQL,
+        "store_gross_profit": stores.STORE_GROSS_PROFIT_SQL,
+        "store_four_wall_ebitda": stores.STORE_FOUR_WALL_EBITDA_SQL,
+        "store_cash": stores.STORE_CASH_SQL,
+        "store_cars": stores.STORE_CARS_SQL,
+        "store_aro": stores.STORE_ARO_SQL,
+        "store_ebitda_per_car": stores.STORE_EBITDA_PER_CAR_SQL,
+        "store_mom_change": stores.STORE_MOM_CHANGE_SQL,
+        "store_leaderboards": stores.STORE_LEADERBOARDS_SQL,
+        "ops_metrics_wide": ops.OPS_METRICS_WIDE_SQL,
+        "ops_monthly_rollup": ops.OPS_MONTHLY_ROLLUP_SQL,
+        "store_target_flags": ops.STORE_TARGET_FLAGS_SQL,
+        "store_cpd_lhpc": ops.STORE_CPD_LHPC_SQL,
+        "cars_forecast": forecast.CARS_FORECAST_SQL,
+        "actuals_with_forecast": forecast.ACTUALS_WITH_FORECAST_SQL,
+        "store_cars_forecast": forecast.STORE_CARS_FORECAST_SQL,
         "ledger_load": ledger.LEDGER_LOAD_SQL,
         "default_window": scope.DEFAULT_WINDOW_SQL,
         "distinct_locations": scope.DISTINCT_LOCATIONS_SQL,
@@ -23,6 +39,20 @@ def check_sql() -> dict[str, str]:
         "kpi_profitability": kpis.KPI_PROFITABILITY_SQL,
         "kpi_cost_ratios": kpis.KPI_COST_RATIOS_SQL,
         "flagship_monthly_summary": kpis.FLAGSHIP_MONTHLY_SUMMARY_SQL,
+        "kpi_operations": kpis.KPI_OPERATIONS_SQL,
+        "kpi_scorecard": kpis.KPI_SCORECARD_SQL,
+        "kpi_scorecard_by_location": kpis.KPI_SCORECARD_BY_LOCATION_SQL,
+        "kpi_mom_growth": kpis.KPI_MOM_GROWTH_SQL,
+        "kpi_growth_gauges": kpis.KPI_GROWTH_GAUGES_SQL,
+        "fleet_mom_tiles": kpis.FLEET_MOM_TILES_SQL,
+        "scorecard_formatted": kpis.SCORECARD_FORMATTED_SQL,
+        "store_month_mart": mart.STORE_MONTH_MART_SQL,
+        "workbook_pl_statements": statements.WORKBOOK_PL_STATEMENTS_SQL,
+        "workbook_pl_consolidated": statements.WORKBOOK_PL_CONSOLIDATED_SQL,
+        "workbook_balance_statements": statements.WORKBOOK_BALANCE_STATEMENTS_SQL,
+        "workbook_balance_consolidated": statements.WORKBOOK_BALANCE_CONSOLIDATED_SQL,
+        "filter_pseudo_locations": scope.FILTER_PSEUDO_LOCATIONS_SQL,
+        "filter_scope": scope.FILTER_SCOPE_SQL,
         "pl_by_location": statements.PL_BY_LOCATION_SQL,
         "pl_consolidated": statements.PL_CONSOLIDATED_SQL,
         "balance_by_location": statements.BALANCE_BY_LOCATION_SQL,

@@ -20,10 +20,18 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 500_000
 
 
+_row_counts: dict = {}
+
+
 def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """`broadcast(df)` when it has at most `limit` rows, else `df` unchanged.
 
-    Counting runs a job on the dimension only, never on a fact table.
+    Counting runs a job on the dimension only, never on a fact table, and
+    at most `limit + 1` rows are counted. Counts are remembered per plan
+    (its semantic hash) for the life of the process: a stale count can only
+    change the join strategy, never the join's result.
     """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+    key = (df.semanticHash(), limit)
+    if key not in _row_counts:
+        _row_counts[key] = df.limit(limit + 1).count()
+    return F.broadcast(df) if _row_counts[key] <= limit else df

@@ -62,3 +62,39 @@ def store_month_mart(ledger: DataFrame, cost_classes: DataFrame, wide: DataFrame
         safe_div(F.col("cars"), F.col("workdays")).alias("cpd"),
         safe_div(F.col("emp_hours"), F.col("cars")).alias("lhpc"),
         safe_div(ebitda, F.col("cars")).alias("ebitda_per_car"))
+
+
+def _mart_sql() -> str:
+    from .ops import wide_sql
+    from .sql_views import with_views
+    return with_views(f"""cm AS (SELECT account, max(controllable) AS cls FROM cost_classes GROUP BY account
+       HAVING count(DISTINCT controllable) + max(CASE WHEN controllable IS NULL THEN 1 ELSE 0 END) = 1),
+lg AS (SELECT l.*, cm.cls FROM l LEFT JOIN cm ON cm.account = l.account WHERE l.location IS NOT NULL),
+lp AS (SELECT location, month,
+  sum(coalesce(value, 0)) FILTER (WHERE account_num > 4000 AND account_num < 4999) AS revenue,
+  sum(coalesce(value, 0)) FILTER (WHERE account_num > 5000 AND account_num < 5998) AS cogs,
+  sum(coalesce(value, 0)) FILTER (WHERE account_num > 6000 AND account_num < 6999) AS labor,
+  sum(coalesce(value, 0)) FILTER (WHERE account_num > 6000 AND account_num < 7999) AS fwe,
+  sum(coalesce(value, 0)) FILTER (WHERE account_num > 1000 AND account_num < 1099) AS cash,
+  CASE WHEN bool_or(account_num >= 4000) THEN coalesce(sum(value) FILTER (WHERE account_num > 7000
+       AND account_num < 7999 AND cls = 'Controllable'), 0) END AS controllable,
+  CASE WHEN bool_or(account_num >= 4000) THEN coalesce(sum(value) FILTER (WHERE account_num > 7000
+       AND account_num < 7999 AND cls = 'Uncontrollable'), 0) END AS uncontrollable
+  FROM lg GROUP BY location, month),
+wd AS ({wide_sql("SELECT * FROM m")}),
+ws AS (SELECT * FROM wd WHERE location IS NOT NULL),
+b AS (SELECT coalesce(lp.location, ws.location) AS location, coalesce(lp.month, ws.month) AS month,
+             lp.*, ws.cars, ws.emp_hours, ws.pmix, ws.big5, ws.bay_time
+      FROM lp FULL JOIN ws ON lp.location = ws.location AND lp.month = ws.month)
+SELECT b.location, b.month, CAST(revenue AS DOUBLE) AS revenue, CAST(cogs AS DOUBLE) AS cogs,
+  CAST(revenue - cogs AS DOUBLE) AS gross_profit, CAST(labor AS DOUBLE) AS labor,
+  CAST(fwe AS DOUBLE) AS four_wall_expenses, CAST(revenue - cogs - fwe AS DOUBLE) AS four_wall_ebitda,
+  CAST(controllable AS DOUBLE) AS controllable, CAST(uncontrollable AS DOUBLE) AS uncontrollable,
+  CAST(cash AS DOUBLE) AS cash, cars, emp_hours, pmix, big5, bay_time, cal.workdays,
+  CAST(revenue AS DOUBLE) / nullif(cars, 0) AS aro, cars / nullif(cal.workdays, 0) AS cpd,
+  emp_hours / nullif(cars, 0) AS lhpc, CAST(revenue - cogs - fwe AS DOUBLE) / nullif(cars, 0) AS ebitda_per_car
+FROM b LEFT JOIN cal ON cal.month = b.month""")
+
+
+# The store-month mart, for checking `store_month_mart` in DuckDB.
+STORE_MONTH_MART_SQL = _mart_sql()

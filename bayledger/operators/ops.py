@@ -76,7 +76,8 @@ def store_cpd_lhpc(wide: DataFrame, calendar: DataFrame, ledger: DataFrame,
                     safe_div("emp_hours", "cars").alias("lhpc")))
 
 
-def _wide_sql(metrics_sql: str) -> str:
+def wide_sql(metrics_sql: str) -> str:
+    """DuckDB form of `ops_metrics_wide` over a long-metrics query."""
     return f"""
 SELECT location_id, any_value(location) AS location, month,
   CAST(avg(value) FILTER (WHERE metric = 'emp_hours') AS DOUBLE) AS emp_hours,
@@ -87,11 +88,6 @@ SELECT location_id, any_value(location) AS location, month,
 FROM ({metrics_sql}) GROUP BY location_id, month"""
 
 
-def wide_sql(metrics_sql: str) -> str:
-    """DuckDB form of `ops_metrics_wide` over a long-metrics query."""
-    return _wide_sql(metrics_sql)
-
-
 def rollup_sql(metrics_sql: str, calendar_sql: str) -> str:
     """DuckDB form of `ops_monthly_rollup`."""
     return f"""
@@ -119,3 +115,23 @@ SELECT location_id, month,
   CAST(coalesce(pmix * 100 >= 90, false) AS INTEGER) + CAST(coalesce(big5 * 100 >= 50, false) AS INTEGER)
   + CAST(coalesce(bay_time <= 10, false) AS INTEGER) AS on_targets
 FROM ({wide})"""
+
+
+def _checks():
+    from ..sources.metrics import CALENDAR_LOAD_SQL, OPS_METRICS_LOAD_SQL
+    from .sql_views import with_views
+    wide = wide_sql(OPS_METRICS_LOAD_SQL)
+    cpd = with_views(f"""wd AS ({wide_sql("SELECT * FROM m")}),
+ws AS (SELECT wd.* FROM wd, w WHERE wd.month BETWEEN w.s AND w.e AND wd.cars IS NOT NULL
+       AND (wd.location IN (SELECT location FROM l WHERE location IS NOT NULL)
+            OR (wd.location IS NULL AND (SELECT bool_or(location IS NULL) FROM l))))
+SELECT ws.location, ws.month, ws.cars, cal.workdays,
+       CASE WHEN cal.workdays <> 0 THEN ws.cars / cal.workdays END AS cpd,
+       CASE WHEN ws.cars <> 0 THEN ws.emp_hours / ws.cars END AS lhpc
+FROM ws JOIN cal ON cal.month = ws.month""")
+    return (wide, rollup_sql(OPS_METRICS_LOAD_SQL, CALENDAR_LOAD_SQL), target_flags_sql(wide), cpd)
+
+
+# Check SQL in DuckDB for `ops_metrics_wide`, `ops_monthly_rollup`,
+# `store_target_flags` and `store_cpd_lhpc`.
+OPS_METRICS_WIDE_SQL, OPS_MONTHLY_ROLLUP_SQL, STORE_TARGET_FLAGS_SQL, STORE_CPD_LHPC_SQL = _checks()

@@ -198,3 +198,16 @@ FROM ledger
 WHERE location IS NULL OR location NOT IN ('Admin', 'Not Specified', 'Saranac')
 GROUP BY location
 """
+
+_TYPED = """SELECT location, CAST(date_trunc('month', monthdt) AS DATE) AS monthdt, account, account_num,
+       CASE WHEN isfinite(value) THEN CAST(value AS DECIMAL(18,2)) END AS value, controllable
+FROM ledger WHERE location IS NULL OR location NOT IN ('Admin', 'Not Specified', 'Saranac')"""
+
+# Ledger without pseudo-locations, for checking `filter_pseudo_locations` in DuckDB.
+FILTER_PSEUDO_LOCATIONS_SQL = _TYPED
+
+# Ledger rows of the default scope, for checking `filter_scope` in DuckDB.
+FILTER_SCOPE_SQL = f"""
+WITH t AS ({_TYPED})
+SELECT t.* FROM t, (SELECT max(monthdt) AS e FROM t) w
+WHERE t.monthdt BETWEEN CAST(w.e - INTERVAL 12 MONTH AS DATE) AND w.e"""

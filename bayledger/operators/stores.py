@@ -171,3 +171,105 @@ def store_tiles_formatted(board: DataFrame) -> DataFrame:
         .alias("change_text"),
         direction.alias("direction"), status.alias("status"),
         F.coalesce(target, F.lit(False)).alias("on_target"))
+
+
+def _store_parts_sql() -> str:
+    return """p AS (SELECT location, month,
+  sum(coalesce(value, 0)) FILTER (WHERE account_num > 4000 AND account_num < 4999) AS r_rev,
+  sum(coalesce(value, 0)) FILTER (WHERE account_num > 5000 AND account_num < 5998) AS r_cogs,
+  sum(coalesce(value, 0)) FILTER (WHERE account_num > 6000 AND account_num < 7999) AS r_fw,
+  sum(coalesce(value, 0)) FILTER (WHERE account_num > 1000 AND account_num < 1099) AS r_cash
+  FROM sc WHERE location IS NOT NULL GROUP BY location, month),
+pd AS (SELECT location, month, CAST(r_rev AS DOUBLE) AS r_rev,
+              CAST(r_rev - r_cogs AS DOUBLE) AS r_gp,
+              CAST(r_rev - r_cogs - r_fw AS DOUBLE) AS r_ebitda,
+              CAST(r_cash AS DOUBLE) AS r_cash FROM p),
+cars AS (SELECT location, month, CAST(sum(value) AS DOUBLE) AS value FROM ms
+         WHERE metric = 'cars' AND location IS NOT NULL GROUP BY location, month)"""
+
+
+def _with_total(series: str) -> str:
+    return f"""s AS ({series})
+SELECT location, month, value FROM s
+UNION ALL
+SELECT NULL::VARCHAR AS location, month, coalesce(sum(value), 0.0) AS value FROM s GROUP BY month"""
+
+
+def _series_sql(column: str, total: bool = True) -> str:
+    from .sql_views import with_views
+    body = f"SELECT location, month, {column} AS value FROM pd"
+    return with_views(f"{_store_parts_sql()},\n{_with_total(body)}")
+
+
+def _ratio_sql(top: str, total: bool) -> str:
+    from .sql_views import with_views
+    body = f"""SELECT coalesce(t.location, c.location) AS location, coalesce(t.month, c.month) AS month,
+       CASE WHEN c.value <> 0 THEN t.{top} / c.value END AS value
+FROM pd t FULL JOIN cars c ON t.location = c.location AND t.month = c.month"""
+    if total:
+        return with_views(f"{_store_parts_sql()},\n{_with_total(body)}")
+    return with_views(f"{_store_parts_sql()}\n{body}")
+
+
+# Store chart series with fleet rows, for checking the store_* reports in DuckDB.
+STORE_REVENUE_SQL = _series_sql("r_rev")
+STORE_GROSS_PROFIT_SQL = _series_sql("r_gp")
+STORE_FOUR_WALL_EBITDA_SQL = _series_sql("r_ebitda")
+STORE_CASH_SQL = _series_sql("r_cash")
+STORE_EBITDA_PER_CAR_SQL = _ratio_sql("r_ebitda", True)
+STORE_ARO_SQL = _ratio_sql("r_rev", False)
+
+
+def _store_cars_sql() -> str:
+    from .sql_views import with_views
+    return with_views(f"{_store_parts_sql()},\n{_with_total('SELECT location, month, value FROM cars')}")
+
+
+STORE_CARS_SQL = _store_cars_sql()
+
+
+def _mom_sql() -> str:
+    from .ops import wide_sql
+    from .sql_views import with_views
+    metrics = ", ".join(f"('{m}', p.{m}, c.{m})" for m in STORE_METRICS)
+    return with_views(f"""pc AS (SELECT CAST(e - INTERVAL 1 MONTH AS DATE) AS prev, e AS cur FROM w),
+lp AS (SELECT location, month, sum(coalesce(value, 0)) FILTER (WHERE account_num > 4000 AND account_num < 4999) AS revenue
+       FROM sc WHERE location IS NOT NULL AND month IN (SELECT prev FROM pc UNION SELECT cur FROM pc)
+       GROUP BY location, month),
+wd AS ({wide_sql("SELECT * FROM m")}),
+ws AS (SELECT * FROM wd WHERE location IS NOT NULL
+       AND location IN (SELECT location FROM l WHERE location IS NOT NULL)
+       AND month IN (SELECT prev FROM pc UNION SELECT cur FROM pc)),
+b AS (SELECT coalesce(lp.location, ws.location) AS location, coalesce(lp.month, ws.month) AS month,
+             lp.revenue, ws.cars, ws.emp_hours, ws.pmix, ws.big5, ws.bay_time
+      FROM lp FULL JOIN ws ON lp.location = ws.location AND lp.month = ws.month),
+v AS (SELECT b.location, b.month,
+        CASE WHEN b.cars <> 0 THEN CAST(b.revenue AS DOUBLE) / b.cars END AS aro,
+        CASE WHEN cal.workdays <> 0 THEN b.cars / cal.workdays END AS cpd,
+        CASE WHEN b.cars <> 0 THEN b.emp_hours / b.cars END AS lhpc,
+        b.pmix, b.big5, b.bay_time
+      FROM b LEFT JOIN cal ON cal.month = b.month),
+locs AS (SELECT DISTINCT location FROM v),
+p AS (SELECT v.* FROM v, pc WHERE v.month = pc.prev),
+c AS (SELECT v.* FROM v, pc WHERE v.month = pc.cur),
+mc AS (SELECT locs.location, u.metric, u.previous, u.current
+       FROM locs LEFT JOIN p ON p.location = locs.location LEFT JOIN c ON c.location = locs.location,
+       LATERAL (VALUES {metrics}) AS u(metric, previous, current))""")
+
+
+def _checks():
+    base = _mom_sql()
+    change = base + """
+SELECT location, metric, previous, current, current - previous AS diff,
+       CASE WHEN previous <> 0 THEN (current - previous) / previous END AS pct FROM mc"""
+    higher = ", ".join(f"'{m}'" for m, hi in HIGHER_IS_BETTER.items() if hi)
+    board = base + f"""
+SELECT metric, CAST(row_number() OVER (PARTITION BY metric ORDER BY
+         CASE WHEN metric IN ({higher}) THEN -current ELSE current END ASC NULLS LAST,
+         location ASC) AS INTEGER) AS rank,
+       location, current, current - previous AS diff FROM mc"""
+    return change, board
+
+
+# Check SQL in DuckDB for `store_mom_change` and `store_leaderboards`.
+STORE_MOM_CHANGE_SQL, STORE_LEADERBOARDS_SQL = _checks()

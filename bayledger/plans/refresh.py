@@ -35,9 +35,22 @@ MANIFEST_SCHEMA = T.StructType([
 ])
 
 
-def scope_key(folder: str, rs: scope.ResolvedScope) -> str:
-    """Stable key of (inputs, selection, window)."""
-    text = f"{folder}|{rs.locations}|{rs.start}|{rs.end}|{rs.excluded}"
+# Input tables of the dashboard.
+DASHBOARD_INPUTS = ("ledger", "store_metrics", "locations", "workdays", "active_stores",
+                    "cost_classes")
+
+
+def scope_key(inp: Inputs, rs: scope.ResolvedScope) -> str:
+    """Stable key of (input files, selection, window).
+
+    Input files are listed from the tables' file index (no data is read);
+    Parquet files are never rewritten in place, so new data means new files
+    and a new key, and a refresh over changed inputs is never skipped.
+    """
+    files = sorted(f for name in DASHBOARD_INPUTS
+                   for f in getattr(inp.tables, name).inputFiles())
+    text = "|".join([inp.folder, *files, str(rs.locations), str(rs.start), str(rs.end),
+                     str(rs.excluded)])
     return hashlib.sha256(text.encode()).hexdigest()[:16]
 
 
@@ -108,7 +121,7 @@ def dashboard_refresh(spark: SparkSession, folder: str, root: str | None = None,
     root = root or in_checkpoint_dir(spark, "dashboard")
     inp = Inputs(spark, folder)
     rs = inp.resolve(sel)
-    key = scope_key(folder, rs)
+    key = scope_key(inp, rs)
     done = {r["name"] for r in _manifest(spark, root).filter(F.col("scope_key") == key)
             .select("name").distinct().collect()}
     for name, build in dashboard_outputs(inp, rs).items():
