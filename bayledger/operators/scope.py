@@ -174,9 +174,6 @@ def keep_scoped_labels(df: DataFrame, label_col: str, rs: ResolvedScope) -> Data
     return df.filter(null_safe_isin(label_col, list(rs.selected)))
 
 
-def selected_location_count(rs: ResolvedScope) -> int:
-    return len(set(rs.selected))
-
 
 # Default window over the typed ledger, for checking `default_window` in DuckDB.
 DEFAULT_WINDOW_SQL = """

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import month_label, round_half_even, safe_div
+from ..functions.columns import round_half_even, safe_div
 from .kpis import KPI_LINES
 
 # KPI lines shown as growth gauges.
@@ -120,7 +120,3 @@ def scorecard_formatted(scorecard: DataFrame) -> DataFrame:
     return scorecard.select("kpi", "col", pos.alias("pos"),
                             F.coalesce(text, F.lit("")).alias("text"))
 
-
-def month_columns(monthly: DataFrame) -> DataFrame:
-    """Month labels of a scorecard in date order."""
-    return monthly.select("month").distinct().select("month", month_label("month").alias("col"))
