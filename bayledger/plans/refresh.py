@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators import forecast, kpis, scope, stores, trends
+from ..operators import display, forecast, kpis, scope, stores, trends
 from ..operators.scope import Scope
 from ..session import checkpoint_dir, in_checkpoint_dir
 from .reports import Inputs
@@ -80,6 +80,11 @@ def dashboard_outputs(inp: Inputs, rs: scope.ResolvedScope) -> dict:
     def mom_values():
         return stores.store_mom_values(ledger, inp.metrics_wide, cal, rs)
 
+    def leaderboard():
+        return stores.store_leaderboards(
+            stores.store_mom_change(mom_values(), rs),
+            len(set(rs.locations)) if rs.locations is not None else None)
+
     return {
         "kpi_scorecard": scorecard,
         "scorecard_formatted": lambda: trends.scorecard_formatted(scorecard()),
@@ -87,6 +92,8 @@ def dashboard_outputs(inp: Inputs, rs: scope.ResolvedScope) -> dict:
         "kpi_growth_gauges": lambda: trends.kpi_growth_gauges(
             trends.kpi_mom_growth(scorecard_monthly())),
         "fleet_mom_tiles": lambda: trends.fleet_mom_tiles(scorecard_monthly()),
+        "fleet_tiles_formatted": lambda: display.fleet_tiles_formatted(
+            trends.fleet_mom_tiles(scorecard_monthly())),
         "store_revenue": lambda: stores.with_fleet_total(stores.revenue_series(ledger, rs)),
         "store_gross_profit": lambda: stores.with_fleet_total(stores.gross_profit_series(ledger, rs)),
         "store_four_wall_ebitda": lambda: stores.with_fleet_total(
@@ -97,9 +104,8 @@ def dashboard_outputs(inp: Inputs, rs: scope.ResolvedScope) -> dict:
             stores.four_wall_ebitda_series(ledger, rs),
             stores.cars_series(inp.metrics_long, rs))),
         "store_mom_change": lambda: stores.store_mom_change(mom_values(), rs),
-        "store_leaderboards": lambda: stores.store_leaderboards(
-            stores.store_mom_change(mom_values(), rs),
-            len(set(rs.locations)) if rs.locations is not None else None),
+        "store_leaderboards": lambda: leaderboard(),
+        "store_tiles_formatted": lambda: stores.store_tiles_formatted(leaderboard()),
         "actuals_with_forecast": lambda: forecast.actuals_with_forecast(cars_points()),
     }
 

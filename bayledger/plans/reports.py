@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cost_classes as cc
-from ..operators import forecast, kpis, mart, ops, scope, statements, stores, totals, trends
+from ..operators import display, forecast, kpis, mart, ops, scope, statements, stores, totals, trends
 from ..operators.scope import Scope
 from ..sources import metrics, workbooks
 from ..sources.ledger import LEDGER_COLUMNS, typed_ledger
@@ -295,6 +295,11 @@ def fleet_mom_tiles(spark: SparkSession, folder: str, sel: Scope | None = None)
     return trends.fleet_mom_tiles(_monthly_scorecard(spark, folder, sel))
 
 
+def fleet_tiles_formatted(spark: SparkSession, folder: str, sel: Scope | None = None) -> DataFrame:
+    """Display text of the fleet tiles: current value and arrow on the change."""
+    return display.fleet_tiles_formatted(fleet_mom_tiles(spark, folder, sel))
+
+
 def _fleet_monthly_cars(spark, folder, sel) -> DataFrame:
     inp = Inputs(spark, folder)
     rs = inp.resolve(sel)

@@ -129,7 +129,7 @@ def test_dashboard_refresh_resumes_after_a_stop(spark, monkeypatch):
     assert len(first) == 3
     monkeypatch.setattr(refresh, "dashboard_outputs", real)
     done = {r["name"]: r["path"] for r in refresh.dashboard_refresh(spark, src, root).collect()}
-    assert len(done) == 14
+    assert len(done) == 16
     assert all(done[n] == p for n, p in first.items())        # finished outputs not redone
     again = {r["name"]: r["path"] for r in refresh.dashboard_refresh(spark, src, root).collect()}
     assert again == done
