@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from . import expressions as sx
+
 # English month abbreviations as typed in the monthly sheets ('23-Feb').
 MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun",
                        "jul", "aug", "sep", "oct", "nov", "dec"]
@@ -23,65 +25,82 @@ TWO_DIGIT_YEAR_PIVOT = 69
 MONEY = "decimal(18,2)"
 MEASURE = "decimal(18,3)"
 
-_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
-def _lookup(names: list[str]) -> Column:
-    pairs = []
-    for i, name in enumerate(names, start=1):
-        pairs += [F.lit(name), F.lit(i)]
-    return F.create_map(*pairs)
+def _lookup(names: list[str]) -> str:
+    """SQL map literal: name -> 1-based position."""
+    return "map(" + ", ".join(f"'{n}', {i}" for i, n in enumerate(names, start=1)) + ")"
+
+
+def _sql(c: Column | str) -> str:
+    if not isinstance(c, str):
+        raise TypeError("pass a column name or SQL expression text")
+    return c
+
 
+def _strip_sql(c: str) -> str:
+    return rf"regexp_replace({c}, '(?U)^\\s+|\\s+$', '')"
 
-def strip_ws(c: Column | str) -> Column:
+
+def strip_ws(c: str) -> Column:
     """Strip leading and trailing Unicode white space (tabs and no-break spaces too)."""
-    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+    return F.expr(_strip_sql(_sql(c)))
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_month_key(c: Column | str) -> Column:
+def parse_month_key(c: str) -> Column:
     """'24-Aug' -> 2024-08-01; anything else -> NULL.
 
     The month abbreviation is matched case-insensitively; two-digit years
     below 69 are 20yy, the others 19yy.
     """
-    text = _col(c)
-    pattern = r"^([0-9]{2})-([A-Za-z]{3})$"
-    yy = F.regexp_extract(text, pattern, 1)
-    mon = F.lower(F.regexp_extract(text, pattern, 2))
-    month_no = F.element_at(_lookup(MONTH_ABBREVIATIONS), mon)
-    yy_num = yy.try_cast("int")
-    year = F.when(yy_num < TWO_DIGIT_YEAR_PIVOT, yy_num + 2000).otherwise(yy_num + 1900)
-    return F.when(text.rlike(pattern) & month_no.isNotNull(), F.make_date(year, month_no, F.lit(1)))
+    t = _sql(c)
+    yy = f"try_cast(substr({t}, 1, 2) AS INT)"
+    month_no = f"element_at({_lookup(MONTH_ABBREVIATIONS)}, lower(substr({t}, 4, 3)))"
+    return F.expr(
+        f"CASE WHEN {t} RLIKE '^[0-9]{{2}}-[A-Za-z]{{3}}$' AND {month_no} IS NOT NULL "
+        f"THEN make_date(CASE WHEN {yy} < {TWO_DIGIT_YEAR_PIVOT} THEN 2000 ELSE 1900 END + {yy}, "
+        f"{month_no}, 1) END")
+
+
+def _month_year_sql(t: str) -> str:
+    s = _strip_sql(t)
+    pattern = r"'^([A-Za-z]+)\\s+([0-9]{4})$'"
+    month_no = f"element_at({_lookup(MONTH_NAMES)}, lower(regexp_extract({s}, {pattern}, 1)))"
+    year = f"try_cast(regexp_extract({s}, {pattern}, 2) AS INT)"
+    return (f"CASE WHEN {s} RLIKE {pattern} AND {month_no} IS NOT NULL "
+            f"THEN make_date({year}, {month_no}, 1) END")
 
 
-def parse_month_year(c: Column | str) -> Column:
+def parse_month_year(c: str) -> Column:
     """'August 2024' (full month name, any case) -> 2024-08-01; else NULL."""
-    text = strip_ws(c)
-    pattern = r"^([A-Za-z]+)\s+([0-9]{4})$"
-    month_no = F.element_at(_lookup(MONTH_NAMES), F.lower(F.regexp_extract(text, pattern, 1)))
-    year = F.regexp_extract(text, pattern, 2).try_cast("int")
-    return F.when(text.rlike(pattern) & month_no.isNotNull(), F.make_date(year, month_no, F.lit(1)))
+    return F.expr(_month_year_sql(_sql(c)))
 
 
-def parse_statement_date_month(c: Column | str) -> Column:
+def _statement_date_sql(t: str) -> str:
+    pattern = "'([A-Za-z]+) ([0-9]{1,2}), ([0-9]{4})'"
+    month_no = f"element_at({_lookup(MONTH_NAMES)}, lower(regexp_extract({t}, {pattern}, 1)))"
+    day = f"try_cast(regexp_extract({t}, {pattern}, 2) AS INT)"
+    year = f"try_cast(regexp_extract({t}, {pattern}, 3) AS INT)"
+    first = f"make_date({year}, {month_no}, 1)"
+    return (f"CASE WHEN regexp_extract({t}, {pattern}, 0) != '' AND {month_no} IS NOT NULL "
+            f"AND {day} >= 1 AND {day} <= day(last_day({first})) THEN {first} END")
+
+
+def parse_statement_date_month(c: str) -> Column:
     """First 'August 31, 2024' found in the text, floored to its month; else NULL.
 
     The day must exist in that month, otherwise the text is not a date.
     """
-    text = _col(c)
-    pattern = r"([A-Za-z]+) ([0-9]{1,2}), ([0-9]{4})"
-    found = F.regexp_extract(text, pattern, 0)
-    month_no = F.element_at(_lookup(MONTH_NAMES), F.lower(F.regexp_extract(text, pattern, 1)))
-    day = F.regexp_extract(text, pattern, 2).try_cast("int")
-    year = F.regexp_extract(text, pattern, 3).try_cast("int")
-    first = F.make_date(year, month_no, F.lit(1))
-    valid_day = (day >= 1) & (day <= F.dayofmonth(F.last_day(first)))
-    return F.when((found != "") & month_no.isNotNull() & valid_day, first)
+    return F.expr(_statement_date_sql(_sql(c)))
+
+
+def period_sql(kind: str, text: str) -> str:
+    """SQL: period of a workbook title by its statement kind ('pl' or 'bal')."""
+    return _month_year_sql(text) if kind == "pl" else _statement_date_sql(text)
 
 
 def month_text(c: Column | str) -> Column:
@@ -99,31 +118,35 @@ def month_start(c: Column | str) -> Column:
     return F.trunc(_col(c).cast("date"), "month")
 
 
-def parse_plain_decimal(c: Column | str, dtype: str = MEASURE) -> Column:
+_PLAIN_SQL = r"'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$'"
+_NUMBER_SQL = r"'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+
+
+def parse_plain_decimal(c: str, dtype: str = MEASURE) -> Column:
     """Text typed by hand -> decimal, after trimming white space.
 
     Only plain decimal numbers are accepted; blanks, 'n/a' and thousands
     separators give NULL.
     """
-    text = strip_ws(c)
-    return F.when(text.rlike(_PLAIN_DECIMAL_PATTERN), text.try_cast(dtype))
+    s = _strip_sql(_sql(c))
+    return F.expr(f"CASE WHEN {s} RLIKE {_PLAIN_SQL} THEN try_cast({s} AS {dtype}) END")
 
 
-def is_bad_number_text(c: Column | str) -> Column:
+def is_bad_number_text(c: str) -> Column:
     """True for non-blank text that is not a plain decimal number."""
-    text = strip_ws(c)
-    return text.isNotNull() & (text != "") & ~text.rlike(_PLAIN_DECIMAL_PATTERN)
+    s = _strip_sql(_sql(c))
+    return F.expr(f"({s} IS NOT NULL AND {s} != '' AND NOT ({s} RLIKE {_PLAIN_SQL}))")
 
 
-def parse_cell_amount(text: Column | str, number: Column | str) -> Column:
+def parse_cell_amount(text: str, number: str) -> Column:
     """Workbook cell -> money: numeric cells keep their number; text loses
     every '=' and must then read as a number ('=1234.56', '=0.00').
 
     Formulas such as '=(B7)+(C7)' and '1,234.56' give NULL.
     """
-    cleaned = strip_ws(F.replace(strip_ws(text), F.lit("="), F.lit("")))
-    from_text = F.when(cleaned.rlike(_NUMBER_PATTERN), cleaned.try_cast("double"))
-    return F.coalesce(_col(number), from_text).try_cast(MONEY)
+    cleaned = _strip_sql(f"replace({_strip_sql(_sql(text))}, '=', '')")
+    from_text = f"CASE WHEN {cleaned} RLIKE {_NUMBER_SQL} THEN try_cast({cleaned} AS DOUBLE) END"
+    return F.expr(f"try_cast(coalesce({_sql(number)}, {from_text}) AS {MONEY})")
 
 
 def clean_money(c: Column | str) -> Column:
@@ -153,6 +176,8 @@ def zero_to_null(c: Column | str) -> Column:
 
 def safe_div(a: Column | str, b: Column | str) -> Column:
     """a / b as double; NULL for a NULL side or a zero divisor."""
+    if isinstance(a, str) and isinstance(b, str):
+        return F.expr(sx.div(a, b))
     num = _col(a).cast("double")
     den = _col(b).cast("double")
     return F.when(den != 0, num / den)

@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import MONEY, in_open_range
+from ..functions import expressions as sx
+from ..functions.columns import MONEY
 from .scope import ResolvedScope, filter_scope
 
 
@@ -36,20 +37,21 @@ def account_month_totals(ledger: DataFrame) -> DataFrame:
                                         "value", "postings")
 
 
-def range_total(low: int, high: int, value: str = "value", num: str = "account_num") -> Column:
+def range_total(low: int, high: int, value: str = "value", num: str = "account_num",
+                extra: str = "") -> Column:
     """S(low, high): sum of non-null values in the open range, 0 when none."""
-    return F.coalesce(F.sum(F.when(in_open_range(num, low, high), F.col(value))), F.lit(0))
+    return F.expr(sx.range_total(low, high, value, num, extra))
 
 
 def range_total_or_null(low: int, high: int, value: str = "value",
                         num: str = "account_num") -> Column:
     """R(low, high): sum in the open range with NULLs as 0; NULL without rows."""
-    return F.sum(F.when(in_open_range(num, low, high), F.coalesce(F.col(value), F.lit(0))))
+    return F.expr(sx.range_total_or_null(low, high, value, num))
 
 
 def account_total_or_null(number: int, value: str = "value", num: str = "account_num") -> Column:
     """acct(n): one account's sum, NULLs as 0; NULL when it has no rows."""
-    return F.sum(F.when(F.col(num) == number, F.coalesce(F.col(value), F.lit(0))))
+    return F.expr(sx.account_total_or_null(number, value, num))
 
 
 def account_range_sum(ledger: DataFrame, rs: ResolvedScope, low: int = 4000,

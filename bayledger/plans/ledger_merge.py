@@ -12,9 +12,10 @@ account number counts as P&L).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_dir
 from ..sources import workbooks
 
 MERGED_COLUMNS = ["location", "monthdt", "account", "account_num", "value", "controllable",
@@ -40,15 +41,14 @@ def ingested_rows(cells: DataFrame, overrides: DataFrame, cost_classes: DataFram
 def latest_file_rows(rows: DataFrame) -> DataFrame:
     """Keep, per (location, monthdt, kind), only rows of the latest file.
 
-    The latest file is found with a partial aggregate on the key, so a hot
-    store-month never gathers its rows in one task.
+    One window over each store-month-kind (its account rows across the files
+    that cover it, a bounded set) finds the latest file, so the ingested rows
+    are computed once.
     """
-    keys = ["location", "monthdt", "kind"]
-    latest = (rows.groupBy(*keys)
-              .agg(F.max(F.struct("modified", "path")).alias("_latest"))
-              .select(*keys, F.col("_latest.path").alias("_path")))
-    cond = [rows[k].eqNullSafe(latest[k]) for k in keys] + [rows["path"] == latest["_path"]]
-    return rows.join(latest, cond, "left_semi")
+    w = Window.partitionBy("location", "monthdt", "kind")
+    latest = F.max(F.struct("modified", "path")).over(w)
+    return (rows.withColumn("_latest", latest.getField("path"))
+            .filter(F.col("path") == F.col("_latest")).drop("_latest"))
 
 
 def ledger_month_replace(ledger: DataFrame, new_rows: DataFrame) -> DataFrame:
@@ -56,7 +56,9 @@ def ledger_month_replace(ledger: DataFrame, new_rows: DataFrame) -> DataFrame:
 
     `ledger` is the typed ledger plus its source_file; NULL locations never match.
     """
-    fresh = latest_file_rows(new_rows)
+    checkpoint_dir(new_rows.sparkSession)
+    # The fresh rows feed both the anti-join and the union; save them once.
+    fresh = latest_file_rows(new_rows).checkpoint(eager=True)
     old = ledger.withColumn("kind", kind_of_account(F.col("account_num")))
     covered = fresh.select("location", "monthdt", "kind").distinct()
     kept = old.join(covered, ["location", "monthdt", "kind"], "left_anti")
