@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import MONEY, in_open_range
+from ..functions import expressions as sx
+from ..functions.columns import MONEY
 from .dims import bounded_broadcast
 
 CONTROLLABLE = "Controllable"
@@ -58,16 +59,15 @@ def cost_class_totals(ledger: DataFrame, cost_classes: DataFrame) -> DataFrame:
     costs are S(7000, 7999) split by class.
     """
     rows = with_cost_class(ledger.filter(F.col("account_num") >= 4000), cost_classes)
-    store_costs = in_open_range("account_num", 7000, 7999)
 
     def total(cond):
-        return F.coalesce(F.sum(F.when(store_costs & cond, F.col("value"))), F.lit(0)).cast(MONEY)
+        return F.expr(f"CAST({sx.range_total(7000, 7999, extra=cond)} AS {MONEY})")
 
-    cls = F.col("cost_class")
+    classes = f"'{CONTROLLABLE}', '{UNCONTROLLABLE}'"
     return (rows.groupBy("location", F.col("monthdt").alias("month"))
-            .agg(total(cls == CONTROLLABLE).alias("controllable"),
-                 total(cls == UNCONTROLLABLE).alias("uncontrollable"),
-                 total(cls.isNull() | ~cls.isin(CONTROLLABLE, UNCONTROLLABLE)).alias("unclassed")))
+            .agg(total(f"cost_class = '{CONTROLLABLE}'").alias("controllable"),
+                 total(f"cost_class = '{UNCONTROLLABLE}'").alias("uncontrollable"),
+                 total(f"(cost_class IS NULL OR cost_class NOT IN ({classes}))").alias("unclassed")))
 
 
 # Validated cost-class map, for checking `cost_class_load` in DuckDB.

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import in_open_range, safe_div
+from ..functions import expressions as sx
 from .cost_classes import CONTROLLABLE, UNCONTROLLABLE, class_map
 from .dims import bounded_broadcast
 from .scope import PSEUDO_LOCATIONS, filter_pseudo_locations
@@ -28,12 +28,10 @@ def store_month_mart(ledger: DataFrame, cost_classes: DataFrame, wide: DataFrame
     """
     rows = (filter_pseudo_locations(ledger, excluded).filter(F.col("location").isNotNull())
             .join(bounded_broadcast(class_map(cost_classes)), "account", "left"))
-    store_costs = in_open_range("account_num", 7000, 7999)
-    has_pl = F.max(F.col("account_num") >= 4000)
 
     def class_total(cls):
-        s = F.sum(F.when(store_costs & (F.col("cost_class") == cls), F.col("value")))
-        return F.when(has_pl, F.coalesce(s, F.lit(0)))
+        total = sx.range_total(7000, 7999, extra=f"cost_class = '{cls}'")
+        return F.expr(f"CASE WHEN max(account_num >= 4000) THEN {total} END")
 
     ledger_side = (rows.groupBy("location", F.col("monthdt").alias("month"))
                    .agg(range_total_or_null(4000, 4999).alias("revenue"),
@@ -47,21 +45,18 @@ def store_month_mart(ledger: DataFrame, cost_classes: DataFrame, wide: DataFrame
                 .select("location", "month", "cars", "emp_hours", "pmix", "big5", "bay_time"))
     wd = bounded_broadcast(calendar.select("month", "workdays"))
     both = ledger_side.join(ops_side, ["location", "month"], "full").join(wd, "month", "left")
-    d = {c: F.col(c).cast("double") for c in ["revenue", "cogs", "labor", "four_wall_expenses",
-                                                "cash", "controllable", "uncontrollable"]}
     # Differences in exact decimals, cast once.
-    gross = (F.col("revenue") - F.col("cogs")).cast("double")
-    ebitda = (F.col("revenue") - F.col("cogs") - F.col("four_wall_expenses")).cast("double")
-    return both.select(
-        "location", "month", d["revenue"].alias("revenue"), d["cogs"].alias("cogs"),
-        gross.alias("gross_profit"), d["labor"].alias("labor"),
-        d["four_wall_expenses"].alias("four_wall_expenses"), ebitda.alias("four_wall_ebitda"),
-        d["controllable"].alias("controllable"), d["uncontrollable"].alias("uncontrollable"),
-        d["cash"].alias("cash"), "cars", "emp_hours", "pmix", "big5", "bay_time", "workdays",
-        safe_div(d["revenue"], F.col("cars")).alias("aro"),
-        safe_div(F.col("cars"), F.col("workdays")).alias("cpd"),
-        safe_div(F.col("emp_hours"), F.col("cars")).alias("lhpc"),
-        safe_div(ebitda, F.col("cars")).alias("ebitda_per_car"))
+    ebitda = "(revenue - cogs - four_wall_expenses)"
+    return both.selectExpr(
+        "location", "month", "CAST(revenue AS DOUBLE) AS revenue", "CAST(cogs AS DOUBLE) AS cogs",
+        "CAST(revenue - cogs AS DOUBLE) AS gross_profit", "CAST(labor AS DOUBLE) AS labor",
+        "CAST(four_wall_expenses AS DOUBLE) AS four_wall_expenses",
+        f"CAST({ebitda} AS DOUBLE) AS four_wall_ebitda",
+        "CAST(controllable AS DOUBLE) AS controllable",
+        "CAST(uncontrollable AS DOUBLE) AS uncontrollable", "CAST(cash AS DOUBLE) AS cash",
+        "cars", "emp_hours", "pmix", "big5", "bay_time", "workdays",
+        f"{sx.div('revenue', 'cars')} AS aro", f"{sx.div('cars', 'workdays')} AS cpd",
+        f"{sx.div('emp_hours', 'cars')} AS lhpc", f"{sx.div(ebitda, 'cars')} AS ebitda_per_car")
 
 
 def _mart_sql() -> str:

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import MEASURE, exact_mean, safe_div
+from ..functions import expressions as sx
+from ..functions.columns import MEASURE, safe_div
 from .dims import bounded_broadcast
 from .scope import ResolvedScope, keep_scoped_labels, month_in_window
 
@@ -22,14 +23,19 @@ BAY_TIME_TARGET_MINUTES = 10
 WIDE_METRICS = ["emp_hours", "cars", "pmix", "big5", "bay_time"]
 
 
-def _metric(name: str):
-    return F.when(F.col("metric") == name, F.col("value"))
+def _metric(name: str) -> str:
+    return f"CASE WHEN metric = '{name}' THEN value END"
+
+
+def _mean(name: str) -> str:
+    """Exact mean: decimal sum divided once as a double; NULL without values."""
+    return sx.div(f"sum({_metric(name)})", f"count({_metric(name)})")
 
 
 def ops_metrics_wide(metrics_long: DataFrame) -> DataFrame:
     """One row per (location_id, month): the mean of each metric's values there."""
     return (metrics_long.groupBy("location_id", "location", "month")
-            .agg(*[exact_mean(_metric(m)).alias(m) for m in WIDE_METRICS])
+            .agg(*[F.expr(_mean(m)).alias(m) for m in WIDE_METRICS])
             .select("location_id", "location", "month", *WIDE_METRICS))
 
 
@@ -37,12 +43,12 @@ def monthly_ops(metrics_long: DataFrame, keys=()) -> DataFrame:
     """Per (keys, month): summed cars and hours, unweighted mean mix rates and
     bay time, and the number of rows with a car value."""
     return (metrics_long.groupBy(*keys, "month")
-            .agg(F.sum(_metric("cars")).cast(MEASURE).alias("cars"),
-                 F.sum(_metric("emp_hours")).cast(MEASURE).alias("emp_hours"),
-                 exact_mean(_metric("pmix")).alias("pmix"),
-                 exact_mean(_metric("big5")).alias("big5"),
-                 exact_mean(_metric("bay_time")).alias("bay_time"),
-                 F.count(_metric("cars")).alias("open_stores")))
+            .agg(F.expr(f"CAST(sum({_metric('cars')}) AS {MEASURE})").alias("cars"),
+                 F.expr(f"CAST(sum({_metric('emp_hours')}) AS {MEASURE})").alias("emp_hours"),
+                 F.expr(_mean("pmix")).alias("pmix"),
+                 F.expr(_mean("big5")).alias("big5"),
+                 F.expr(_mean("bay_time")).alias("bay_time"),
+                 F.expr(f"count({_metric('cars')})").alias("open_stores")))
 
 
 def ops_monthly_rollup(metrics_long: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions import expressions as sx
 from ..functions.columns import safe_div
 from .dims import bounded_broadcast
 from .scope import ResolvedScope, filter_scope, keep_scoped_labels
@@ -111,19 +112,18 @@ def store_mom_values(ledger: DataFrame, wide: DataFrame, calendar: DataFrame,
 
 def store_mom_change(values: DataFrame, rs: ResolvedScope) -> DataFrame:
     """Per store and metric: previous and current month, difference and its share."""
-    prev, cur = F.lit(rs.prev_month), F.lit(rs.end_month)
-    per_store = values.groupBy("location").agg(*[
-        agg for m in STORE_METRICS for agg in (
-            F.max(F.when(F.col("month") == prev, F.col(m))).alias(f"{m}__prev"),
-            F.max(F.when(F.col("month") == cur, F.col(m))).alias(f"{m}__cur"))])
-    cells = F.inline(F.array(*[F.struct(F.lit(m).alias("metric"),
-                                        F.col(f"{m}__prev").alias("previous"),
-                                        F.col(f"{m}__cur").alias("current"))
-                               for m in STORE_METRICS]))
-    long = per_store.select("location", cells)
-    diff = F.col("current") - F.col("previous")
-    return long.select("location", "metric", "previous", "current", diff.alias("diff"),
-                       safe_div(diff, F.col("previous")).alias("pct"))
+    prev, cur = f"DATE'{rs.prev_month.isoformat()}'", f"DATE'{rs.end_month.isoformat()}'"
+    aggs = []
+    for m in STORE_METRICS:
+        aggs.append(F.expr(f"max(CASE WHEN month = {prev} THEN {m} END)").alias(f"{m}__prev"))
+        aggs.append(F.expr(f"max(CASE WHEN month = {cur} THEN {m} END)").alias(f"{m}__cur"))
+    per_store = values.groupBy("location").agg(*aggs)
+    cells = ", ".join(f"named_struct('metric', '{m}', 'previous', {m}__prev, 'current', {m}__cur)"
+                      for m in STORE_METRICS)
+    long = per_store.select("location", F.expr(f"inline(array({cells}))"))
+    return long.select("location", "metric", "previous", "current",
+                       F.expr("current - previous").alias("diff"),
+                       F.expr(sx.div("current - previous", "previous")).alias("pct"))
 
 
 def store_leaderboards(change: DataFrame, top_n: int | None = None) -> DataFrame:

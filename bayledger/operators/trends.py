@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import round_half_even, safe_div
+from ..functions import expressions as sx
 from .kpis import KPI_LINES
 
 # KPI lines shown as growth gauges.
@@ -35,13 +35,13 @@ def kpi_mom_growth(monthly: DataFrame, keys=()) -> DataFrame:
 
     The first month and months without a defined growth give no row.
     """
-    w = Window.partitionBy(*keys, "line_no").orderBy("month")
-    filled = F.last("value", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    df = monthly.withColumn("_x", filled)
-    df = df.withColumn("_prev", F.lag("_x").over(w))
-    growth = round_half_even(safe_div(F.col("_x"), F.col("_prev")) - F.lit(1.0), 3)
-    return (df.select(*keys, "line_no", "kpi", "month", growth.alias("growth"))
-            .filter(F.col("growth").isNotNull()))
+    over = f"PARTITION BY {', '.join([*keys, 'line_no'])} ORDER BY month"
+    df = monthly.withColumn("_x", F.expr(
+        f"last(value, true) OVER ({over} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"))
+    df = df.withColumn("_prev", F.expr(f"lag(_x) OVER ({over})"))
+    growth = sx.rnd(f"{sx.div('_x', '_prev')} - 1.0D", 3)
+    return (df.select(*keys, "line_no", "kpi", "month", F.expr(growth).alias("growth"))
+            .filter("growth IS NOT NULL"))
 
 
 def kpi_growth_gauges(growth: DataFrame) -> DataFrame:
@@ -71,6 +71,13 @@ def kpi_growth_gauges(growth: DataFrame) -> DataFrame:
                     (latest - previous).alias("delta")))
 
 
+def direction_sql(change: str) -> str:
+    """SQL: 'no data', 'flat' (|change| < epsilon), 'up' or 'down'."""
+    return (f"CASE WHEN ({change}) IS NULL THEN 'no data' "
+            f"WHEN abs({change}) < {FLAT_EPSILON} THEN 'flat' "
+            f"WHEN ({change}) > 0 THEN 'up' ELSE 'down' END")
+
+
 def direction_of(change) -> F.Column:
     return (F.when(change.isNull(), F.lit("no data"))
             .when(F.abs(change) < FLAT_EPSILON, F.lit("flat"))
@@ -81,19 +88,20 @@ def fleet_mom_tiles(monthly: DataFrame) -> DataFrame:
     """The last two scorecard months for ARO, CPD, LHPC, P-Mix, Big 5 and bay
     time, with direction and good/bad status (lower is better for LHPC and bay time)."""
     rows = monthly.filter(F.col("line_no").isin(TILE_LINES))
-    w = Window.partitionBy("line_no").orderBy(F.col("month").desc())
-    per_line = (rows.withColumn("_k", F.row_number().over(w))
-                .groupBy("line_no", "kpi")
-                .agg(F.max(F.when(F.col("_k") == 1, F.col("value"))).alias("current"),
-                     F.max(F.when(F.col("_k") == 2, F.col("value"))).alias("previous")))
-    diff = F.col("current") - F.col("previous")
-    pct = safe_div(diff, F.col("previous"))
-    direction = direction_of(pct)
-    lower = F.col("line_no").isin(LOWER_IS_BETTER)
-    status = (F.when(direction.isin("flat", "no data"), "neutral")
-              .when((direction == "up") != lower, "good").otherwise("bad"))
-    return per_line.select("line_no", "kpi", "previous", "current", diff.alias("diff"),
-                           pct.alias("pct"), direction.alias("direction"), status.alias("status"))
+    per_line = (rows.withColumn("_k", F.expr(
+        "row_number() OVER (PARTITION BY line_no ORDER BY month DESC)"))
+        .groupBy("line_no", "kpi")
+        .agg(F.expr("max(CASE WHEN _k = 1 THEN value END)").alias("current"),
+             F.expr("max(CASE WHEN _k = 2 THEN value END)").alias("previous")))
+    pct = sx.div("current - previous", "previous")
+    lower = ", ".join(str(n) for n in LOWER_IS_BETTER)
+    with_direction = per_line.selectExpr(
+        "line_no", "kpi", "previous", "current", "current - previous AS diff", f"{pct} AS pct",
+        f"{direction_sql(pct)} AS direction")
+    return with_direction.selectExpr(
+        "line_no", "kpi", "previous", "current", "diff", "pct", "direction",
+        "CASE WHEN direction IN ('flat', 'no data') THEN 'neutral' "
+        f"WHEN (direction = 'up') != (line_no IN ({lower})) THEN 'good' ELSE 'bad' END AS status")
 
 
 # Units of the scorecard lines for display.

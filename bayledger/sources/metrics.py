@@ -67,12 +67,18 @@ def ops_metrics_quarantine(store_metrics: DataFrame) -> DataFrame:
 
 
 def calendar_load(workdays: DataFrame, active_stores: DataFrame) -> DataFrame:
-    """One row per month of either calendar: workdays and the supplied open-store count."""
-    wd = (workdays.select(parse_month_key("date").alias("month"), "workdays")
-          .filter(F.col("month").isNotNull()))
-    ac = (active_stores.select(parse_month_key("date").alias("month"), "active")
-          .filter(F.col("month").isNotNull()))
-    return wd.join(ac, "month", "full").select("month", "workdays", "active")
+    """One row per month of either calendar: workdays and the supplied open-store count.
+
+    Both calendars are stacked and grouped by month (one shuffle), so two
+    spellings of the same month key still give one row.
+    """
+    wd = workdays.select(parse_month_key("date").alias("month"), "workdays",
+                         F.lit(None).cast("int").alias("active"))
+    ac = active_stores.select(parse_month_key("date").alias("month"),
+                              F.lit(None).cast("int").alias("workdays"), "active")
+    return (wd.unionByName(ac).filter(F.col("month").isNotNull())
+            .groupBy("month").agg(F.max("workdays").alias("workdays"),
+                                  F.max("active").alias("active")))
 
 
 def calendar_quarantine(workdays: DataFrame, active_stores: DataFrame) -> DataFrame:
@@ -126,9 +132,10 @@ WHERE p.month IS NOT NULL AND u.value IS NOT NULL
 
 # Month calendar, for checking `calendar_load` in DuckDB.
 CALENDAR_LOAD_SQL = f"""
-WITH w AS (SELECT {month_key_sql('date')} AS month, workdays FROM workdays),
-a AS (SELECT {month_key_sql('date')} AS month, active FROM active_stores)
-SELECT coalesce(w.month, a.month) AS month, w.workdays, a.active
-FROM (SELECT * FROM w WHERE month IS NOT NULL) w
-FULL JOIN (SELECT * FROM a WHERE month IS NOT NULL) a ON w.month = a.month
+SELECT month, max(workdays) AS workdays, max(active) AS active
+FROM (SELECT {month_key_sql('date')} AS month, workdays, NULL::INTEGER AS active FROM workdays
+      UNION ALL
+      SELECT {month_key_sql('date')} AS month, NULL::INTEGER AS workdays, active FROM active_stores)
+WHERE month IS NOT NULL
+GROUP BY month
 """
