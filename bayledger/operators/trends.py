@@ -50,9 +50,9 @@ def kpi_growth_gauges(growth: DataFrame) -> DataFrame:
 
     Every gauge line has a row, with NULLs when it has too few readings.
     """
-    spark = growth.sparkSession
-    lines = F.broadcast(spark.createDataFrame(
-        [(n, KPI_LINES[n]) for n in GAUGE_LINES], "line_no int, kpi string"))
+    rows = ", ".join(f"({n}, {sx.quote(KPI_LINES[n])})" for n in GAUGE_LINES)
+    lines = F.broadcast(growth.sparkSession.sql(
+        f"SELECT CAST(line_no AS INT) AS line_no, kpi FROM VALUES {rows} AS t(line_no, kpi)"))
     w = Window.partitionBy("line_no").orderBy(F.col("month").desc())
     g = (growth.filter(F.col("line_no").isin(GAUGE_LINES))
          .withColumn("_k", F.row_number().over(w))
