@@ -137,3 +137,27 @@ def test_scorecard_trailing_columns(spark):
           if r["month"] is None}
     assert sc["LTM"] == 6.0
     assert sc["L3vP3 %"] is None
+
+
+def test_store_tiles_text_direction_and_targets(spark):
+    rows = [("aro", 1, "A", 91.56, 8.8851), ("cpd", 1, "A", 1234.9, -0.0004),
+            ("lhpc", 1, "A", 1.2345, 0.05), ("pmix", 1, "A", 0.915, -0.012),
+            ("big5", 1, "A", 0.49, None), ("bay_time", 1, "A", 10.0, -0.5),
+            ("aro", 2, "B", None, None)]
+    board = spark.createDataFrame(rows, "metric string, rank int, location string, "
+                                        "current double, diff double")
+    got = {(r["metric"], r["location"]): r for r in stores.store_tiles_formatted(board).collect()}
+    aro = got[("aro", "A")]
+    assert (aro["value_text"], aro["change_text"], aro["direction"], aro["status"]) == \
+        ("$92", "(↑ 8.89)", "up", "good")
+    cpd = got[("cpd", "A")]
+    assert (cpd["value_text"], cpd["change_text"], cpd["status"]) == ("1,234", "(0)", "neutral")
+    lhpc = got[("lhpc", "A")]
+    assert (lhpc["value_text"], lhpc["direction"], lhpc["status"]) == ("1.23", "up", "bad")
+    pmix = got[("pmix", "A")]
+    assert (pmix["value_text"], pmix["change_text"], pmix["on_target"]) == ("92%", "(↓ 1.20%)", True)
+    big5 = got[("big5", "A")]
+    assert (big5["change_text"], big5["direction"], big5["on_target"]) == ("(no data)", "no data", False)
+    bay = got[("bay_time", "A")]
+    assert (bay["status"], bay["on_target"]) == ("good", True)
+    assert got[("aro", "B")]["value_text"] == ""
