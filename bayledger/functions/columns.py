@@ -183,22 +183,6 @@ def safe_div(a: Column | str, b: Column | str) -> Column:
     return F.when(den != 0, num / den)
 
 
-def exact_mean(c: Column | str) -> Column:
-    """Mean of non-null values: exact decimal sum divided once as a double.
-
-    Spark's decimal avg keeps only four extra digits; this keeps all of them.
-    NULL when there is no value.
-    """
-    v = _col(c)
-    return safe_div(F.sum(v), F.count(v))
-
-
-def in_open_range(num: Column | str, low: int, high: int) -> Column:
-    """low < num < high, both bounds exclusive."""
-    n = _col(num)
-    return (n > F.lit(low)) & (n < F.lit(high))
-
-
 def null_safe_isin(c: Column | str, values: list) -> Column:
     """Membership where a NULL in `values` matches a NULL value."""
     v = _col(c)

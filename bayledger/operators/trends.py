@@ -24,12 +24,6 @@ LOWER_IS_BETTER = [51, 63]
 FLAT_EPSILON = 0.001
 
 
-def monthly_values(scorecard: DataFrame, keys=()) -> DataFrame:
-    """Month cells of a scorecard (summary columns dropped)."""
-    return scorecard.filter(F.col("month").isNotNull()).select(*keys, "line_no", "kpi",
-                                                               "month", "value")
-
-
 def kpi_mom_growth(monthly: DataFrame, keys=()) -> DataFrame:
     """r3(x_t / x_(t-1) - 1) per line, with gaps filled by the last earlier value.
 

@@ -53,6 +53,10 @@ def test_csv_round_trip(spark):
     wd.coalesce(1).write.option("header", True).csv(f"{run}/workdays")
     assert sorted(map(tuple, connectors.read_workdays_csv(spark, f"{run}/workdays").collect())) == \
         [("24-Aug", 22), ("24-Sep", None)]
+    ac = spark.createDataFrame([("24-Aug", 5), ("24-Sep", None)], "date string, active int")
+    ac.coalesce(1).write.option("header", True).csv(f"{run}/active")
+    assert sorted(map(tuple, connectors.read_active_stores_csv(spark, f"{run}/active").collect())) == \
+        [("24-Aug", 5), ("24-Sep", None)]
 
 
 def _xlsx(path, rows, shared):
@@ -145,3 +149,14 @@ def test_display_helpers(spark):
     got = {r["line_no"]: (r["value_text"], r["change_text"])
            for r in display.fleet_tiles_formatted(tiles).collect()}
     assert got == {2: ("$66", "(↑ 10.00%)"), 61: ("90%", "(0%)")}
+
+
+def test_scorecard_display_orders_months_then_summaries(spark):
+    rows = [("ARO", "Sep 24", 2, "$66"), ("ARO", "Aug 24", 2, "$60"), ("ARO", "LTM", 2, "$63"),
+            ("ARO", "L3vP3 $", 2, "$6"), ("ARO", "L3vP3 %", 2, "10%"),
+            ("CPD", "Aug 24", 1, "20"), ("CPD", "Sep 24", 1, "22"), ("CPD", "LTM", 1, "21"),
+            ("CPD", "L3vP3 $", 1, "2"), ("CPD", "L3vP3 %", 1, "10%"), ("CPD", "Dec 23", 1, "")]
+    formatted = spark.createDataFrame(rows, "kpi string, col string, pos int, text string")
+    table = display.scorecard_display(formatted)
+    assert table.columns == ["pos", "kpi", "Dec 23", "Aug 24", "Sep 24", "LTM", "L3vP3 $", "L3vP3 %"]
+    assert [r["kpi"] for r in table.collect()] == ["CPD", "ARO"]
