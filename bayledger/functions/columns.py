@@ -1,7 +1,9 @@
 """Column expressions shared by every report.
 
 All of these are built-in Spark expressions, so they stay inside whole-stage
-code generation; nothing here runs Python per row.
+code generation; nothing here runs Python per row. The text parsers take a
+column name (or SQL expression text) and build one SQL expression, which
+is sent to the JVM in a single call.
 """
 
 from __future__ import annotations
@@ -26,7 +28,6 @@ MONEY = "decimal(18,2)"
 MEASURE = "decimal(18,3)"
 
 
-
 def _lookup(names: list[str]) -> str:
     """SQL map literal: name -> 1-based position."""
     return "map(" + ", ".join(f"'{n}', {i}" for i, n in enumerate(names, start=1)) + ")"
