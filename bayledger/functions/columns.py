@@ -39,13 +39,14 @@ def _sql(c: Column | str) -> str:
     return c
 
 
-def _strip_sql(c: str) -> str:
+def strip_ws_sql(c: str) -> str:
+    """SQL: strip leading and trailing Unicode white space."""
     return rf"regexp_replace({c}, '(?U)^\\s+|\\s+$', '')"
 
 
 def strip_ws(c: str) -> Column:
     """Strip leading and trailing Unicode white space (tabs and no-break spaces too)."""
-    return F.expr(_strip_sql(_sql(c)))
+    return F.expr(strip_ws_sql(_sql(c)))
 
 
 def _col(c: Column | str) -> Column:
@@ -68,7 +69,7 @@ def parse_month_key(c: str) -> Column:
 
 
 def _month_year_sql(t: str) -> str:
-    s = _strip_sql(t)
+    s = strip_ws_sql(t)
     pattern = r"'^([A-Za-z]+)\\s+([0-9]{4})$'"
     month_no = f"element_at({_lookup(MONTH_NAMES)}, lower(regexp_extract({s}, {pattern}, 1)))"
     year = f"try_cast(regexp_extract({s}, {pattern}, 2) AS INT)"
@@ -129,13 +130,13 @@ def parse_plain_decimal(c: str, dtype: str = MEASURE) -> Column:
     Only plain decimal numbers are accepted; blanks, 'n/a' and thousands
     separators give NULL.
     """
-    s = _strip_sql(_sql(c))
+    s = strip_ws_sql(_sql(c))
     return F.expr(f"CASE WHEN {s} RLIKE {_PLAIN_SQL} THEN try_cast({s} AS {dtype}) END")
 
 
 def is_bad_number_text(c: str) -> Column:
     """True for non-blank text that is not a plain decimal number."""
-    s = _strip_sql(_sql(c))
+    s = strip_ws_sql(_sql(c))
     return F.expr(f"({s} IS NOT NULL AND {s} != '' AND NOT ({s} RLIKE {_PLAIN_SQL}))")
 
 
@@ -145,7 +146,7 @@ def parse_cell_amount(text: str, number: str) -> Column:
 
     Formulas such as '=(B7)+(C7)' and '1,234.56' give NULL.
     """
-    cleaned = _strip_sql(f"replace({_strip_sql(_sql(text))}, '=', '')")
+    cleaned = strip_ws_sql(f"replace({strip_ws_sql(_sql(text))}, '=', '')")
     from_text = f"CASE WHEN {cleaned} RLIKE {_NUMBER_SQL} THEN try_cast({cleaned} AS DOUBLE) END"
     return F.expr(f"try_cast(coalesce({_sql(number)}, {from_text}) AS {MONEY})")
 
