@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
 from ..sources import workbooks
+from ..sources.tables import write_month_partitions
 
 MERGED_COLUMNS = ["location", "monthdt", "account", "account_num", "value", "controllable",
                   "source"]
@@ -77,10 +78,7 @@ def replace_months_in_table(merged: DataFrame, new_rows: DataFrame, table_path:
     same partitions with the same rows.
     """
     months = new_rows.select("monthdt").distinct()
-    touched = merged.join(months, "monthdt", "left_semi")
-    (touched.repartition("monthdt").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("monthdt").parquet(table_path))
+    write_month_partitions(merged.join(months, "monthdt", "left_semi"), table_path)
 
 
 def _ledger_month_replace_sql() -> str:

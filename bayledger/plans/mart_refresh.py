@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..operators import mart
 from ..operators.scope import filter_pseudo_locations
+from ..sources.tables import write_month_partitions
 from .reports import Inputs
 
 
@@ -67,9 +68,6 @@ def refresh_store_month_mart(spark: SparkSession, folder: str, table_path: str)
     wide = inp.metrics_wide.filter(F.col("month").isin(months))
     calendar = inp.calendar.filter(F.col("month").isin(months))
     table = mart.store_month_mart(ledger, inp.cost_classes, wide, calendar)
-    (table.repartition("month").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(table_path))
-    (changed.repartition("month").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("month")
-     .parquet(f"{table_path}_fingerprints"))
+    write_month_partitions(table, table_path, "month", ("location",))
+    write_month_partitions(changed, f"{table_path}_fingerprints", "month", ())
     return months

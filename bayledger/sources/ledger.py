@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import clean_money, month_start
+from .tables import write_month_partitions
 
 LEDGER_COLUMNS = ["location", "monthdt", "account", "account_num", "value", "controllable"]
 
@@ -43,13 +44,10 @@ def typed_ledger(raw: DataFrame, extra: tuple[str, ...] = (),
 def write_typed_ledger(ledger: DataFrame, path: str) -> None:
     """Write the typed ledger partitioned by month, so month filters prune files.
 
-    Rows are clustered by month before the write so each task writes few
-    files; only the months present in `ledger` are replaced (dynamic
-    partition overwrite), so a rerun after a stop leaves the same table.
+    See `write_month_partitions`: months are spread over many tasks, and a
+    rerun after a stop leaves the same table.
     """
-    (ledger.repartition("monthdt").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("monthdt").parquet(path))
+    write_month_partitions(ledger, path)
 
 
 # Typed ledger over the raw table, for checking `typed_ledger` in DuckDB.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import is_bad_number_text, parse_month_key, parse_plain_decimal
 from ..operators.dims import bounded_broadcast
+from .tables import write_month_partitions
 
 # Sheet column -> metric name of the long table.
 MEASURES = [
@@ -91,8 +92,8 @@ def calendar_quarantine(workdays: DataFrame, active_stores: DataFrame) -> DataFr
 
 
 def write_metric_table(metrics: DataFrame, path: str) -> None:
-    """Write long metric rows partitioned by month."""
-    metrics.repartition("month").write.mode("overwrite").partitionBy("month").parquet(path)
+    """Write long metric rows partitioned by month (months present replaced)."""
+    write_month_partitions(metrics, path, "month", ("location_id", "metric"))
 
 
 _MONTH_KEY_SQL = """CASE WHEN regexp_matches({c}, '^[0-9]{{2}}-[A-Za-z]{{3}}$')

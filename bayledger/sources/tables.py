@@ -98,3 +98,18 @@ class Tables:
         if name in SCHEMAS:
             return read_table(self.spark, self.folder, name)
         raise AttributeError(name)
+
+
+def write_month_partitions(df: DataFrame, path: str, month_col: str = "monthdt",
+                           spread=("location", "account")) -> None:
+    """Replace the month partitions of a table that `df` has rows for.
+
+    Rows are range-partitioned on the month plus `spread` columns: Spark
+    samples the keys, so a large or skewed month is split over many tasks
+    and files, while each task still writes into few months. Only months
+    present in `df` are replaced (dynamic partition overwrite), so a rerun
+    after a stop leaves the same table.
+    """
+    (df.repartitionByRange(month_col, *spread).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy(month_col).parquet(path))
