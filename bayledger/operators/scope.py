@@ -148,6 +148,27 @@ def _next_month(d: dt.date) -> dt.date:
     return d.replace(year=d.year + 1, month=1) if d.month == 12 else d.replace(month=d.month + 1)
 
 
+def _raw_month_range(ledger: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Add a scan-level predicate covering whole months first..last when the
+    ledger carries the raw month timestamp (see `sources.ledger.RAW_MONTH`)."""
+    if RAW_MONTH not in ledger.columns:
+        return ledger
+    lo = dt.datetime.combine(_floor_month(first), dt.time())
+    hi = dt.datetime.combine(_next_month(_floor_month(last)), dt.time())
+    raw = F.col(RAW_MONTH)
+    return ledger.filter((raw >= F.lit(lo).cast("timestamp_ntz"))
+                         & (raw < F.lit(hi).cast("timestamp_ntz")))
+
+
+def filter_months(ledger: DataFrame, months: list[dt.date]) -> DataFrame:
+    """Ledger rows of the listed months (first days), with the range of the
+    list pushed to the scan."""
+    if not months:
+        return ledger.limit(0)
+    return _raw_month_range(ledger, min(months), max(months)).filter(
+        F.col("monthdt").isin(months))
+
+
 def filter_scope(ledger: DataFrame, rs: ResolvedScope) -> DataFrame:
     """Ledger rows of the selected locations in [start, end], repeats kept.
 
@@ -155,13 +176,7 @@ def filter_scope(ledger: DataFrame, rs: ResolvedScope) -> DataFrame:
     (whole months from the start's month to the end month) is added so the
     scan skips row groups and month partitions outside the window.
     """
-    out = ledger
-    if RAW_MONTH in ledger.columns:
-        lo = dt.datetime.combine(_floor_month(rs.start), dt.time())
-        hi = dt.datetime.combine(_next_month(rs.end_month), dt.time())
-        raw = F.col(RAW_MONTH)
-        out = out.filter((raw >= F.lit(lo).cast("timestamp_ntz"))
-                         & (raw < F.lit(hi).cast("timestamp_ntz")))
+    out = _raw_month_range(ledger, rs.start, rs.end_month)
     out = filter_pseudo_locations(out, rs.excluded).filter(month_in_window("monthdt", rs))
     if rs.locations is not None:
         out = out.filter(null_safe_isin("location", list(rs.locations)))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import mart
-from ..operators.scope import filter_pseudo_locations
+from ..operators.scope import filter_months, filter_pseudo_locations
 from ..sources.tables import write_month_partitions
 from .reports import Inputs
 
@@ -64,7 +64,7 @@ def refresh_store_month_mart(spark: SparkSession, folder: str, table_path: str)
     months = [r["month"] for r in changed.select("month").collect()]
     if not months:
         return []
-    ledger = inp.ledger.filter(F.col("monthdt").isin(months))
+    ledger = filter_months(inp.ledger, months)
     wide = inp.metrics_wide.filter(F.col("month").isin(months))
     calendar = inp.calendar.filter(F.col("month").isin(months))
     table = mart.store_month_mart(ledger, inp.cost_classes, wide, calendar)
