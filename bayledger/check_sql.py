@@ -3,7 +3,8 @@ tables. Tests run these next to the Spark jobs and compare the results."""
 
 from __future__ import annotations
 
-from .operators import cost_classes, forecast, kpis, mart, ops, scope, statements, stores, totals
+from .operators import (cost_classes, forecast, kpis, mart, ops, quality, scope, statements,
+                        stores, totals)
 from .plans import ledger_merge
 from .sources import ledger, metrics, workbooks
 from .streaming import ledger_totals_stream, workbook_stream
@@ -11,6 +12,11 @@ from .streaming import ledger_totals_stream, workbook_stream
 
 def check_sql() -> dict[str, str]:
     return {
+        "balance_check": quality.BALANCE_CHECK_SQL,
+        "late_postings": quality.LATE_POSTINGS_SQL,
+        "ops_metrics_quarantine": metrics.OPS_METRICS_QUARANTINE_SQL,
+        "workbook_quarantine": workbooks.WORKBOOK_QUARANTINE_SQL,
+        "cost_class_conflicts": cost_classes.COST_CLASS_CONFLICTS_SQL,
         "store_revenue": stores.STORE_REVENUE_SQL,
         "store_gross_profit": stores.STORE_GROSS_PROFIT_SQL,
         "store_four_wall_ebitda": stores.STORE_FOUR_WALL_EBITDA_SQL,

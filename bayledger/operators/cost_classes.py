@@ -96,3 +96,6 @@ SELECT location, month,
 FROM l LEFT JOIN m USING (account)
 GROUP BY location, month
 """
+
+# Labels given more than one class, for checking `cost_class_conflicts` in DuckDB.
+COST_CLASS_CONFLICTS_SQL = f"SELECT * FROM ({COST_CLASS_LOAD_SQL}) WHERE status = 'conflict'"

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cost_classes as cc
-from ..operators import display, forecast, kpis, mart, ops, scope, statements, stores, totals, trends
+from ..operators import (display, forecast, kpis, mart, ops, quality, scope, statements, stores,
+                         totals, trends)
 from ..operators.scope import Scope
 from ..sources import metrics, workbooks
 from ..sources.ledger import LEDGER_COLUMNS, typed_ledger
@@ -374,3 +375,31 @@ def ledger_month_replace(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     new_rows = ledger_merge.ingested_rows(t.workbook_cells, t.account_overrides, t.cost_classes)
     return ledger_merge.ledger_month_replace(typed_ledger(t.ledger, ("source_file",)), new_rows)
+
+
+def balance_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per store and month: whether total assets equal liabilities and equity."""
+    return quality.balance_check(Inputs(spark, folder).ledger)
+
+
+def late_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per location and month: postings loaded more than a month after their month."""
+    t = Tables(spark, folder)
+    return quality.late_postings(typed_ledger(t.ledger, ("loaded_at",)))
+
+
+def ops_metrics_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Sheet entries that could not be read, with the column and the reason."""
+    return metrics.ops_metrics_quarantine(Tables(spark, folder).store_metrics)
+
+
+def workbook_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Workbooks of either kind whose period cannot be read, with the reason."""
+    cells = Tables(spark, folder).workbook_cells
+    return (workbooks.bad_period_files(cells, workbooks.PL)
+            .unionByName(workbooks.bad_period_files(cells, workbooks.BALANCE)))
+
+
+def cost_class_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Account labels given more than one cost class (in no class in reports)."""
+    return cc.cost_class_conflicts(cc.cost_class_load(Inputs(spark, folder).cost_classes))

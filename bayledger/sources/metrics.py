@@ -140,3 +140,21 @@ FROM (SELECT {month_key_sql('date')} AS month, workdays, NULL::INTEGER AS active
 WHERE month IS NOT NULL
 GROUP BY month
 """
+
+
+def _quarantine_sql() -> str:
+    measures = ", ".join(f"('{src}', {src})" for src, _ in MEASURES)
+    t = "regexp_replace(u.text, '^\\s+|\\s+$', '', 'g')"
+    return f"""
+SELECT location AS location_id, date, NULL::VARCHAR AS "column", date AS text,
+       'unreadable month key' AS reason
+FROM store_metrics WHERE {month_key_sql('date')} IS NULL
+UNION ALL
+SELECT location AS location_id, date, u.col AS "column", u.text, 'measure is not a number' AS reason
+FROM store_metrics, LATERAL (VALUES {measures}) AS u(col, text)
+WHERE {month_key_sql('date')} IS NOT NULL AND {t} <> ''
+  AND NOT regexp_matches({t}, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$')"""
+
+
+# Unreadable sheet entries, for checking `ops_metrics_quarantine` in DuckDB.
+OPS_METRICS_QUARANTINE_SQL = _quarantine_sql()
