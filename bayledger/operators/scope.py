@@ -118,9 +118,14 @@ def resolve(ledger: DataFrame, scope: Scope | None = None) -> ResolvedScope:
 
     One aggregate over the ledger's month and location columns gives the
     latest month and the distinct locations (one per store); both are
-    merged per partition before the final step.
+    merged per partition before the final step. A selection that names its
+    stores and both months needs no ledger read at all.
     """
     scope = scope or Scope()
+    if scope.locations is not None and scope.start is not None and scope.end is not None:
+        # Fully specified: nothing to read from the ledger.
+        return ResolvedScope(scope.locations, scope.start, _floor_month(scope.end),
+                             scope.excluded, ())
     rows = filter_pseudo_locations(ledger, scope.excluded)
     row = rows.agg(F.max("monthdt").alias("end_month"),
                    F.collect_set("location").alias("locs"),
