@@ -1,0 +1 @@
+"""Column expressions and Spark SQL expression text shared by the operators."""

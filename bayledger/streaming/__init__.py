@@ -1,0 +1 @@
+"""Structured Streaming jobs: continuous workbook ingest and running account totals."""

@@ -98,3 +98,13 @@ def test_publish_workbook_statements(spark):
     assert set(counts) == {"workbook_pl_statements", "workbook_pl_consolidated",
                            "workbook_balance_statements", "workbook_balance_consolidated"}
     assert all(n > 0 for n in counts.values())
+
+
+def test_command_line_report(spark):
+    from bayledger.__main__ import main
+    out = fresh_dir() + "/report"
+    main(["report", "kpi_profitability", folder("sf0.001"), out, "--start", "2025-01", "--end", "2025-06"])
+    back = spark.read.parquet(out)
+    months = {r["month"] for r in back.select("month").distinct().collect()}
+    assert back.columns == ["month", "line_no", "kpi", "value"]
+    assert months and all(m.year == 2025 and m.month <= 6 for m in months)
