@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import threading
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -63,11 +65,13 @@ def dashboard_outputs(inp: Inputs, rs: scope.ResolvedScope) -> dict:
         return m.checkpoint(eager=True)
 
     cache: dict = {}
+    lock = threading.Lock()
 
     def scorecard_monthly():
-        if "m" not in cache:
-            cache["m"] = monthly()
-        return cache["m"]
+        with lock:
+            if "m" not in cache:
+                cache["m"] = monthly()
+            return cache["m"]
 
     def scorecard():
         return kpis.scorecard_with_trailing(scorecard_monthly()).select(
@@ -119,10 +123,34 @@ def _manifest(spark: SparkSession, root: str) -> DataFrame:
         raise
 
 
+# Appends to one Parquet path must not overlap (they share the committer's
+# temporary folder), so manifest records are written one at a time.
+_MANIFEST_LOCK = threading.Lock()
+
+
+def _write_output(spark: SparkSession, root: str, key: str, name: str, build) -> None:
+    """Write one output into a fresh attempt folder, then record it."""
+    path = f"{root}/{key}/{name}/attempt={uuid.uuid4().hex}"
+    build().write.mode("errorifexists").parquet(path)
+    rows = spark.read.parquet(path).count()
+    record = spark.createDataFrame(
+        [(key, name, path, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
+        MANIFEST_SCHEMA)
+    with _MANIFEST_LOCK:
+        record.coalesce(1).write.mode("append").parquet(f"{root}/_manifest")
+
+
 def dashboard_refresh(spark: SparkSession, folder: str, root: str | None = None,
-                      sel: Scope | None = None) -> DataFrame:
+                      sel: Scope | None = None, parallel: int = 4) -> DataFrame:
     """Write every dashboard output of the scope under `root` and return the
-    manifest rows of this scope (one per output)."""
+    manifest rows of this scope (one per output).
+
+    Outputs are independent small jobs, so up to `parallel` of them are
+    submitted at once from separate threads (Spark runs concurrent jobs of one
+    session side by side). Every output that can finish is recorded before
+    the first failure, if any, is raised; a rerun then does only the rest.
+    Run one refresh per output root at a time: its manifest is one table.
+    """
     checkpoint_dir(spark)
     root = root or in_checkpoint_dir(spark, "dashboard")
     inp = Inputs(spark, folder)
@@ -130,16 +158,12 @@ def dashboard_refresh(spark: SparkSession, folder: str, root: str | None = None,
     key = scope_key(inp, rs)
     done = {r["name"] for r in _manifest(spark, root).filter(F.col("scope_key") == key)
             .select("name").distinct().collect()}
-    for name, build in dashboard_outputs(inp, rs).items():
-        if name in done:
-            continue
-        path = f"{root}/{key}/{name}/attempt={uuid.uuid4().hex}"
-        build().write.mode("errorifexists").parquet(path)
-        rows = spark.read.parquet(path).count()
-        record = spark.createDataFrame(
-            [(key, name, path, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-            MANIFEST_SCHEMA)
-        record.coalesce(1).write.mode("append").parquet(f"{root}/_manifest")
+    todo = [(n, b) for n, b in dashboard_outputs(inp, rs).items() if n not in done]
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [pool.submit(_write_output, spark, root, key, n, b) for n, b in todo]
+    errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]
     return (_manifest(spark, root).filter(F.col("scope_key") == key)
             .groupBy("scope_key", "name")
             .agg(F.max_by("path", "finished_at").alias("path"),

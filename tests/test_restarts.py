@@ -126,7 +126,7 @@ def test_dashboard_refresh_resumes_after_a_stop(spark, monkeypatch):
         refresh.dashboard_refresh(spark, src, root)
     first = {r["name"]: r["path"] for r in
              spark.read.parquet(f"{root}/_manifest").collect()}
-    assert len(first) == 3
+    assert len(first) == 15                                    # all but the failed output
     monkeypatch.setattr(refresh, "dashboard_outputs", real)
     done = {r["name"]: r["path"] for r in refresh.dashboard_refresh(spark, src, root).collect()}
     assert len(done) == 16
