@@ -33,6 +33,7 @@ def _scope(args) -> Scope | None:
 
 
 def main(argv=None) -> None:
+    """Parse the command line and run the report or the refresh."""
     parser = argparse.ArgumentParser(prog="bayledger")
     sub = parser.add_subparsers(dest="command", required=True)
     rep = sub.add_parser("report", help="run one report and write it as Parquet")

@@ -11,6 +11,7 @@ from .streaming import ledger_totals_stream, workbook_stream
 
 
 def check_sql() -> dict[str, str]:
+    """Query name -> DuckDB SQL over views named as the input tables."""
     return {
         "balance_check": quality.BALANCE_CHECK_SQL,
         "late_postings": quality.LATE_POSTINGS_SQL,

@@ -145,6 +145,7 @@ def _add_months(d: dt.date, n: int) -> dt.date:
 
 
 def month_in_window(month: Column | str, rs: ResolvedScope) -> Column:
+    """True for months inside the resolved window, both ends included."""
     m = F.col(month) if isinstance(month, str) else month
     return m.between(F.lit(rs.start), F.lit(rs.end_month))
 

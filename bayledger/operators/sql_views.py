@@ -23,4 +23,5 @@ cal AS ({CALENDAR_LOAD_SQL})"""
 
 
 def with_views(body: str) -> str:
+    """Prefix a query body with the shared report views."""
     return f"WITH {REPORT_VIEWS},\n{body}"

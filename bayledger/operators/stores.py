@@ -56,19 +56,23 @@ def _series(parts: DataFrame, value: Column) -> DataFrame:
 
 
 def revenue_series(ledger: DataFrame, rs: ResolvedScope) -> DataFrame:
+    """R(4000, 4999) per store and month."""
     return _series(store_ledger_parts(ledger, rs), F.col("r_revenue"))
 
 
 def gross_profit_series(ledger: DataFrame, rs: ResolvedScope) -> DataFrame:
+    """Revenue minus cost of goods per store and month; NULL when either has no rows."""
     return _series(store_ledger_parts(ledger, rs), F.col("r_revenue") - F.col("r_cogs"))
 
 
 def four_wall_ebitda_series(ledger: DataFrame, rs: ResolvedScope) -> DataFrame:
+    """Gross profit minus four-wall costs per store and month; NULL when a part has no rows."""
     return _series(store_ledger_parts(ledger, rs),
                    F.col("r_revenue") - F.col("r_cogs") - F.col("r_four_wall"))
 
 
 def cash_series(ledger: DataFrame, rs: ResolvedScope) -> DataFrame:
+    """Bank balances R(1000, 1099) per store and month."""
     return _series(store_ledger_parts(ledger, rs), F.col("r_cash"))
 
 

@@ -73,6 +73,7 @@ def direction_sql(change: str) -> str:
 
 
 def direction_of(change) -> F.Column:
+    """'no data', 'flat' (|change| < epsilon), 'up' or 'down' for a change column."""
     return (F.when(change.isNull(), F.lit("no data"))
             .when(F.abs(change) < FLAT_EPSILON, F.lit("flat"))
             .when(change > 0, F.lit("up")).otherwise(F.lit("down")))

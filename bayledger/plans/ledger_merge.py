@@ -24,6 +24,7 @@ MERGED_COLUMNS = ["location", "monthdt", "account", "account_num", "value", "con
 
 
 def kind_of_account(num_col) -> F.Column:
+    """'bal' for balance accounts (below 4000), else 'pl'."""
     return F.when(num_col < 4000, F.lit("bal")).otherwise(F.lit("pl"))
 
 

@@ -135,21 +135,25 @@ def store_target_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_profitability(spark: SparkSession, folder: str, sel: Scope | None = None) -> DataFrame:
+    """Monthly profitability lines of the scorecard."""
     inp = Inputs(spark, folder)
     return kpis.kpi_profitability(inp.ledger, inp.resolve(sel))
 
 
 def kpi_cost_ratios(spark: SparkSession, folder: str, sel: Scope | None = None) -> DataFrame:
+    """Monthly cost ratios of the scorecard."""
     inp = Inputs(spark, folder)
     return kpis.kpi_cost_ratios(inp.ledger, inp.cost_classes, inp.resolve(sel))
 
 
 def kpi_operations(spark: SparkSession, folder: str, sel: Scope | None = None) -> DataFrame:
+    """Monthly operating lines of the scorecard."""
     inp = Inputs(spark, folder)
     return kpis.kpi_operations(inp.ledger, inp.metrics_long, inp.calendar, inp.resolve(sel))
 
 
 def kpi_scorecard(spark: SparkSession, folder: str, sel: Scope | None = None) -> DataFrame:
+    """The 24-line KPI scorecard with trailing columns."""
     inp = Inputs(spark, folder)
     return kpis.kpi_scorecard(inp.ledger, inp.cost_classes, inp.metrics_long, inp.calendar,
                               inp.resolve(sel))
@@ -157,6 +161,7 @@ def kpi_scorecard(spark: SparkSession, folder: str, sel: Scope | None = None) ->
 
 def kpi_scorecard_by_location(spark: SparkSession, folder: str,
                               sel: Scope | None = None) -> DataFrame:
+    """The scorecard of every store as its own scope, in one job."""
     inp = Inputs(spark, folder)
     return kpis.kpi_scorecard_by_location(inp.ledger, inp.cost_classes, inp.metrics_long,
                                           inp.calendar, inp.resolve(sel))

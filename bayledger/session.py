@@ -47,4 +47,5 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def in_checkpoint_dir(spark: SparkSession, *parts: str) -> str:
+    """A path under the shared checkpoint folder."""
     return os.path.join(checkpoint_dir(spark), *parts)

@@ -77,10 +77,12 @@ def read_store_metrics_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_workdays_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The workday calendar exported as CSV with a header row."""
     return spark.read.csv(path, header=True, schema=WORKDAYS_SCHEMA, enforceSchema=True)
 
 
 def read_active_stores_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The open-store calendar exported as CSV with a header row."""
     return spark.read.csv(path, header=True, schema=ACTIVE_STORES_SCHEMA, enforceSchema=True)
 
 

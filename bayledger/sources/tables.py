@@ -79,6 +79,7 @@ SCHEMAS = {
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of a table file inside a folder of tables."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
