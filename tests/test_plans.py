@@ -39,3 +39,17 @@ def test_flagship_reads_only_needed_columns(spark, capsys):
         in plan
     # One shuffle: partial aggregate, exchange, final aggregate.
     assert len(re.findall(r"^\(\d+\) Exchange", plan, flags=re.M)) == 1
+
+
+def test_broadcast_only_under_the_row_bound(spark, capsys):
+    from bayledger.operators.dims import bounded_broadcast
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")     # no automatic broadcast
+    try:
+        facts = spark.range(1000).withColumnRenamed("id", "k")
+        dim = spark.range(50).withColumnRenamed("id", "k")
+        small = plan_of(facts.join(bounded_broadcast(dim, limit=100), "k"), capsys)
+        large = plan_of(facts.join(bounded_broadcast(dim, limit=10), "k"), capsys)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in small
+    assert "BroadcastHashJoin" not in large
