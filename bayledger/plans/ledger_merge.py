@@ -30,13 +30,17 @@ def kind_of_account(num_col) -> F.Column:
 
 def ingested_rows(cells: DataFrame, overrides: DataFrame, cost_classes: DataFrame) -> DataFrame:
     """P&L and balance rows of every valid file (no scaffold) with the file's
-    modification time and the row's kind."""
-    pl = workbooks.ingest_pl_workbooks(cells, overrides, cost_classes, scaffold=False)
-    bal = (workbooks.ingest_balance_workbooks(cells, overrides, scaffold=False)
+    modification time and the row's kind. Each kind's files are indexed once;
+    the index also carries the modification time."""
+    pl_index = workbooks.file_index(cells, workbooks.PL)
+    bal_index = workbooks.file_index(cells, workbooks.BALANCE)
+    pl = workbooks.ingest_pl_workbooks(cells, overrides, cost_classes, scaffold=False,
+                                       index=pl_index)
+    bal = (workbooks.ingest_balance_workbooks(cells, overrides, scaffold=False, index=bal_index)
            .withColumn("controllable", F.lit(None).cast("string")))
-    rows = pl.unionByName(bal)
-    modified = cells.groupBy("path").agg(F.max("modified").alias("modified"))
-    return (rows.join(modified, "path", "left")
+    modified = (pl_index.select("path", "modified")
+                .unionByName(bal_index.select("path", "modified")).distinct())
+    return (pl.unionByName(bal).join(modified, "path", "left")
             .withColumn("kind", kind_of_account(F.col("account_num"))))
 
 
