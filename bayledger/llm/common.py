@@ -18,6 +18,8 @@ from bayledger.session import checkpoint_dir
 BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 1 << 64)
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+#: Bits of a filter: 4 MB, whatever number of values set them.
+FILTER_BITS = 1 << 25
 PACKED = "bucket int, decided boolean, ids binary, counts binary, hashes binary"
 
 
@@ -139,3 +141,22 @@ def row_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     """Rows as one Arrow batch."""
     columns = list(zip(*rows)) or [()] * len(schema)
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+
+def bit_filter(values: DataFrame) -> np.ndarray:
+    """FILTER_BITS bits, those of the 64-bit numbers in column `value` set, combined by Spark in pieces of 4 KB."""
+    pieces = (values.select(F.pmod("value", F.lit(FILTER_BITS)).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("piece"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect())
+    filled = np.zeros(FILTER_BITS // 8 + 4096, np.uint8)
+    for piece, bits in pieces:
+        # Piece n holds the bits from 32768 * (n - 1) + 1 on; number 0 is the bit 0 alone.
+        at = np.flatnonzero(np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little"))
+        places = (piece - 1) * 32768 + at + 1 if piece else at
+        np.bitwise_or.at(filled, places >> 3, (1 << (places & 7)).astype(np.uint8))
+    return filled
+
+
+def in_filter(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Whether each number may be among those that made the filter; never false for one that was."""
+    low = values & (FILTER_BITS - 1)
+    return (bits[low >> 3] >> (low & 7) & 1).astype(bool)

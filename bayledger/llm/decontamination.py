@@ -13,20 +13,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from bayledger.llm.common import BASE, WordHashes, mixed, read_table, row_batch, saved
+from bayledger.llm.common import BASE, WordHashes, bit_filter, in_filter, mixed, read_table, row_batch, saved
 
 #: 1: the word counts, 0: it is ignored.
 MASKS = ("111010010111", "110110101101", "101101110011")
 SPAN = len(MASKS[0])
 WINDOW = 13
-#: Bits of the filter that the benchmark's hashes set; 2 MB whatever the benchmark's size.
-FILTER_BITS = 1 << 24
 EDGE = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 def plain(word: bytes) -> bytes:
     """The word in lower case without punctuation around it."""
-    return word.lower().strip(EDGE)
+    return word.decode("utf-8", "replace").lower().encode().strip(EDGE)
 
 
 def seeds(words: np.ndarray) -> list[np.ndarray]:
@@ -62,19 +60,6 @@ def test_seeds(benchmark: DataFrame) -> DataFrame:
             .mapInArrow(emit, "item_id long, words array<long>, seeds array<long>, places array<int>"))
 
 
-def seed_filter(items: DataFrame) -> np.ndarray:
-    """FILTER_BITS bits, those of the benchmark's seeds set, combined by Spark in pieces of 4 KB."""
-    pieces = (items.select(F.explode("seeds").alias("seed")).select(F.pmod("seed", F.lit(FILTER_BITS)).alias("bit"))
-              .groupBy(F.bitmap_bucket_number("bit").alias("piece")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect())
-    filled = np.zeros(FILTER_BITS // 8 + 4096, np.uint8)
-    for piece, bits in pieces:
-        # Piece n holds the bits from 32768 * (n - 1) + 1 on; number 0 is the bit 0 alone.
-        at = np.flatnonzero(np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little"))
-        values = (piece - 1) * 32768 + at + 1 if piece else at
-        np.bitwise_or.at(filled, values >> 3, (1 << (values & 7)).astype(np.uint8))
-    return filled
-
-
 def stretches(docs: DataFrame, bits: np.ndarray) -> DataFrame:
     """(doc_id, start, words, seeds, places): the stretches of documents around words whose seed is in the filter."""
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("words", pa.list_(pa.int64())),
@@ -94,8 +79,7 @@ def stretches(docs: DataFrame, bits: np.ndarray) -> DataFrame:
                 found = seeds(words)
                 hits = []
                 for values in found:
-                    low = (values & np.uint64(FILTER_BITS - 1)).astype(np.int64)
-                    hits.append(np.flatnonzero(bits[low >> 3] >> (low & 7) & 1))
+                    hits.append(np.flatnonzero(in_filter(bits, values.view(np.int64))))
                 places = np.concatenate(hits)
                 if not len(places):
                     continue
@@ -124,7 +108,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_matches: int = 11)
     Columns other than the ids and texts are not read.
     """
     items = saved(test_seeds(benchmark).distinct())
-    parts = saved(stretches(docs, seed_filter(items)))
+    parts = saved(stretches(docs, bit_filter(items.select(F.explode("seeds").alias("value")))))
     pairs = lambda df: df.select(F.explode(F.arrays_zip("seeds", "places")).alias("hit"), "*")
     tests = pairs(items).select("item_id", F.col("hit.seeds").alias("seed"), F.col("hit.places").alias("there"))
     shifts = (pairs(parts).select("doc_id", "start", F.col("hit.seeds").alias("seed"), F.col("hit.places").alias("here"))

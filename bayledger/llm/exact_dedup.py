@@ -27,8 +27,9 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     start, width, ended = 1, FIRST_DIGIT, []
     while True:
         digit = left.withColumn("digit", F.substring("rest", start, width))
-        shared = (digit.groupBy("part", "digit").agg(F.count("*").alias("group_size"), F.max("doc_id").alias("keep_id"))
-                  .where("group_size > 1"))
+        # Stored apart, so that adaptive execution can split the join where a group is very large.
+        shared = saved(digit.groupBy("part", "digit").agg(F.count("*").alias("group_size"), F.max("doc_id").alias("keep_id"))
+                       .where("group_size > 1"))
         split = saved(digit.join(shared, ["part", "digit"])
                       .select("doc_id", "keep_id", "group_size", (F.octet_length("digit") < width).alias("ended"),
                               F.when(F.octet_length("digit") == width, F.col("rest")).alias("rest")))

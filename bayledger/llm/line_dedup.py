@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from bayledger.llm.common import read_table
+from bayledger.llm.common import read_table, saved
 
 BLANKS = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -53,7 +53,9 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 10, max_documents: in
     else:
         counted = keys.groupBy("h1", "h2", "doc_id").agg(F.lit(1).alias("one")).groupBy("h1", "h2")
         repeated = counted.agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where(F.col("n") > max_documents)
-    dropped = (keys.join(repeated.select("h1", "h2", "first"), ["h1", "h2"]).where("doc_id > first")
+    # Stored apart, so that adaptive execution can split the join where a line is very common.
+    repeated = saved(repeated.select("h1", "h2", "first"))
+    dropped = (keys.join(repeated, ["h1", "h2"]).where("doc_id > first")
                .groupBy("doc_id").agg(F.array_sort(F.collect_list("at")).alias("dropped")))
     lines, dropped_at = split_lines(F.col("text")), F.col("dropped")
     return (docs.join(dropped, "doc_id", "left")

@@ -21,14 +21,16 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from bayledger.llm.common import (PACKED, RollingHash, WordHashes, blocks, bucket_count, by_id, packed, read_table,
+from bayledger.llm.common import (PACKED, RollingHash, WordHashes, bit_filter, blocks, bucket_count, by_id, in_filter, packed, read_table,
                                   row_batch, saved, unpacked)
 from bayledger.llm.components import connected_components
 from bayledger.llm.substring_dedup import PACKED_ARROW
 
-HUB_ROUNDS = 8
-#: Comparisons left, for each rare shingle of a document, at which hubs stop and all pairs still apart are compared.
-PAIRS_EACH = 4
+#: Ranges of equal width that the order of shingle hashes is cut into.
+FRAGMENTS = 8
+#: Hubs stop, and all pairs still apart are compared, when under this share of the last comparisons with hubs gave a
+#: link, or when so few comparisons are left for each rare shingle of a document.
+PAYING, PAIRS_EACH = 0.05, 4
 
 
 class Shingles:
@@ -122,74 +124,89 @@ def shingle_rows(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(emit, "doc_id long, shingles array<long>")
 
 
-def fragment_overlaps(pairs: DataFrame, segments: DataFrame) -> DataFrame:
-    """(a, b, overlap) for pairs (a, b): shingles in common, counted in each fragment and summed."""
-    left = segments.select(F.col("doc_id").alias("a"), "fragment", F.col("shingles").alias("one"))
-    right = segments.select(F.col("doc_id").alias("b"), "fragment", F.col("shingles").alias("other"))
-    partial = (pairs.join(left, "a").join(right, ["b", "fragment"])
-               .select("a", "b", F.size(F.array_intersect("one", "other")).alias("part")))
-    return partial.groupBy("a", "b").agg(F.sum("part").alias("overlap"))
+def likely(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """(doc_id, text) without most documents that are not among `chosen`, so that their texts need not move for a join."""
+    bits = docs.sparkSession.sparkContext.broadcast(bit_filter(chosen.select(F.col("doc_id").alias("value"))))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(in_filter(bits.value, batch.column(0).to_numpy())))
+
+    return docs.select("doc_id", "text").mapInArrow(keep, "doc_id long, text string")
+
+
+def fragment_overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """(a, b, n1, n2, overlap) for pairs (a, b): shingles in common, counted in each fragment of their order and summed."""
+    def side(name: str, size: str, part: str) -> DataFrame:
+        cut = F.transform(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1)), lambda f: F.filter(
+            "shingles", lambda x: F.shiftrightunsigned(x, 61) == f))
+        return sets.join(pairs.select(F.col(name).alias("doc_id")).distinct(), "doc_id").select(
+            F.col("doc_id").alias(name), F.col("n").alias(size), F.posexplode(cut).alias("fragment", part))
+
+    partial = (pairs.join(side("a", "n1", "one"), "a").join(side("b", "n2", "other"), ["b", "fragment"])
+               .select("a", "b", "n1", "n2", F.size(F.array_intersect("one", "other")).alias("part")))
+    return partial.groupBy("a", "b", "n1", "n2").agg(F.sum("part").alias("overlap"))
 
 
-def similar_links(docs: DataFrame, sizes: DataFrame, words: int, percent: int) -> DataFrame | None:
-    """Links (a, b) among the documents of `sizes` (doc_id, n): they connect any two that are similar enough, through others if need be."""
+def linked_components(docs: DataFrame, sizes: DataFrame, words: int, percent: int) -> DataFrame | None:
+    """(doc_id, component) of those documents of `sizes` (doc_id, n) that are similar enough to another; None without any."""
     needed = F.ceil(F.col("n") * percent / 100)
     active = saved(sizes.join(shared_counts(docs, words), "doc_id").where(F.col("shared") >= needed).select("doc_id", "n"))
-    rows = docs.join(active.select("doc_id"), "doc_id")
-    tokens = shingle_rows(rows, words).select("doc_id", F.explode("shingles").alias("shingle"))
-    frequent = tokens.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
-    kept = tokens.join(frequent, "shingle")
-    segments = (kept.withColumn("fragment", F.shiftright("shingle", 61).cast("int")).groupBy("doc_id", "fragment")
-                .agg(F.sort_array(F.collect_list(F.struct("df", "shingle"))).alias("order")))
-    segments = saved(segments.join(active, "doc_id"))
+    rows = saved(shingle_rows(likely(docs, active).join(active.select("doc_id"), "doc_id"), words))
+    tokens = rows.select("doc_id", F.explode("shingles").alias("shingle"))
+    # Stored apart, so that adaptive execution can split the join where a shingle is very common.
+    frequent = saved(tokens.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1"))
+    ordered = saved(tokens.join(frequent, "shingle").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("df", "shingle"))).alias("order"))
+                    .join(active, "doc_id").withColumn("m", F.size("order")).where(F.col("m") >= needed))
     # Of the shingles in common, the rarest stands early enough in both documents' orders.
-    prefix = (segments.groupBy("doc_id", "n").agg(F.sort_array(F.flatten(F.collect_list("order"))).alias("order"))
-              .withColumn("m", F.size("order")).where(F.col("m") >= needed)
-              .select("doc_id", "n", "m", F.explode(F.slice("order", F.lit(1), (F.col("m") - needed + 1).cast("int"))).alias("token"))
-              .select("doc_id", "n", "m", F.col("token.shingle").alias("shingle")))
-    together = prefix.groupBy("shingle").agg(F.count("*").alias("k")).where("k > 1").select("shingle")
+    prefix = (ordered.select("doc_id", "n", "m", F.posexplode(F.slice("order", F.lit(1), (F.col("m") - needed + 1).cast("int"))).alias("at", "token"))
+              .select("doc_id", "n", "m", (F.col("m") - F.col("at")).alias("left"), F.col("token.shingle").alias("shingle")))
+    together = saved(prefix.groupBy("shingle").agg(F.count("*").alias("k")).where("k > 1").select("shingle"))
     prefix = saved(prefix.join(together, "shingle"))
-    segments = segments.select("doc_id", "fragment", F.col("order.shingle").alias("shingles"))
-    def may_pass(n1: Column, m1: Column, n2: Column, m2: Column) -> Column:
-        """No pair can have more in common than the smaller number of shared shingles."""
-        most = F.least(m1, m2)
+    segments = ordered.select("doc_id", "n", F.col("order.shingle").alias("shingles"))
+    def may_pass(n1: Column, left1: Column, n2: Column, left2: Column) -> Column:
+        """At its first shingle in common, a pair has at most what is left of either order in common."""
+        most = F.least(left1, left2)
         return most * 100 >= (n1 + n2 - most) * percent
 
     def verified(pairs: DataFrame) -> DataFrame:
         found = fragment_overlaps(pairs.select("a", "b"), segments)
-        found = (found.join(active.toDF("a", "n1"), "a").join(active.toDF("b", "n2"), "b"))
         return saved(found.where(F.col("overlap") * 100 >= (F.col("n1") + F.col("n2") - F.col("overlap")) * percent).select("a", "b"))
 
-    links, last = None, False
+    links, components, turn, paying, total = None, None, 0, True, prefix.count()
     labelled = prefix.withColumn("component", F.col("doc_id"))
-    for turn in range(HUB_ROUNDS + 1):
+    while True:
         # The hub of a rare shingle has the fewest shingles of its own; later rounds take another by chance.
         rank = (F.col("n") - F.col("m") if turn == 0 else F.xxhash64(F.lit(turn), "doc_id"))
-        lists = (labelled.groupBy("shingle").agg(
+        lists = saved(labelled.groupBy("shingle").agg(
             F.count("*").alias("k"), F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min_by(F.struct("doc_id", "n", "m", "component"), F.struct(rank, "doc_id")).alias("hub")).where("low <> high"))
+            F.min_by(F.struct("doc_id", "n", "left", "component"), F.struct(rank, "doc_id")).alias("hub")).where("low <> high"))
         open_lists = labelled.join(lists, "shingle")
         apart = open_lists.where("component <> hub.component")
         work = apart.agg(F.sum("k"), F.count("*")).first()
         if not work[1]:
             break
-        last = turn == HUB_ROUNDS or work[0] <= PAIRS_EACH * prefix.count()
+        last = not paying or work[0] <= PAIRS_EACH * total
         if last:
-            other = open_lists.select("shingle", *[F.col(x).alias(x + "2") for x in ("doc_id", "n", "m", "component")])
-            pairs = apart.select("shingle", "doc_id", "n", "m", "component").join(other, "shingle").where(
-                (F.col("component") != F.col("component2")) & may_pass(F.col("n"), F.col("m"), F.col("n2"), F.col("m2")))
+            other = open_lists.select("shingle", *[F.col(x).alias(x + "2") for x in ("doc_id", "n", "left", "component")])
+            pairs = apart.select("shingle", "doc_id", "n", "left", "component").join(other, "shingle").where(
+                (F.col("component") != F.col("component2")) & may_pass(F.col("n"), F.col("left"), F.col("n2"), F.col("left2")))
             pairs = pairs.select(F.least("doc_id", "doc_id2").alias("a"), F.greatest("doc_id", "doc_id2").alias("b"))
         else:
-            pairs = apart.where(may_pass(F.col("n"), F.col("m"), F.col("hub.n"), F.col("hub.m"))).select(
+            pairs = apart.where(may_pass(F.col("n"), F.col("left"), F.col("hub.n"), F.col("hub.left"))).select(
                 F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b"))
-        found = verified(pairs.distinct())
+        pairs = saved(pairs.distinct())
+        found = verified(pairs)
         links = found if links is None else links.unionAll(found)
+        gained = found.count()
+        turn, paying = turn + 1, gained > PAYING * pairs.count()
+        if gained:
+            components = connected_components(links).withColumnRenamed("node", "doc_id")
         if last:
             break
-        components = connected_components(links)
-        labelled = saved(prefix.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                         .withColumn("component", F.coalesce("component", "doc_id")))
-    return links
+        if gained:
+            labelled = saved(prefix.join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")))
+    return components
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -206,10 +223,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     sets = saved(shingle_sets(docs, words))
     classes = sets.where("n_shingles > 0").groupBy("h1", "h2").agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("n_shingles"))
     firsts = saved(classes.select(F.col("first").alias("doc_id"), F.col("n_shingles").alias("n"), "h1", "h2"))
-    links = similar_links(docs, firsts.select("doc_id", "n"), words, percent)
+    components = linked_components(docs, firsts.select("doc_id", "n"), words, percent)
     labels = firsts.withColumn("component_id", F.col("doc_id"))
-    if links is not None:
-        labels = (firsts.join(connected_components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    if components is not None:
+        labels = (firsts.join(components, "doc_id", "left")
                   .withColumn("component_id", F.coalesce("component", "doc_id")))
     return (sets.join(labels.select("h1", "h2", "component_id"), ["h1", "h2"], "left")
             .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
