@@ -186,10 +186,11 @@ def safe_div(a: Column | str, b: Column | str) -> Column:
 
 
 def null_safe_isin(c: Column | str, values: list) -> Column:
-    """Membership where a NULL in `values` matches a NULL value."""
+    """Membership where a NULL in `values` matches a NULL value; never NULL,
+    and plain enough to reach the scan."""
     v = _col(c)
     present = [x for x in values if x is not None]
-    cond = v.isin(present) if present else F.lit(False)
+    cond = v.isNotNull() & v.isin(present) if present else F.lit(False)
     if any(x is None for x in values):
         cond = cond | v.isNull()
-    return F.coalesce(cond, F.lit(False))
+    return cond

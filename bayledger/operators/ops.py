@@ -72,9 +72,11 @@ def store_target_flags(wide: DataFrame) -> DataFrame:
 
 def store_cpd_lhpc(wide: DataFrame, calendar: DataFrame, ledger: DataFrame,
                    rs: ResolvedScope) -> DataFrame:
-    """Cars per day (no store-count divisor) and labor hours per car per store-month."""
+    """Cars per day (no store-count divisor) and labor hours per car per store-month.
+
+    Stores without a label in the store list are left out."""
     rows = keep_scoped_labels(
-        wide.filter(month_in_window("month", rs) & F.col("cars").isNotNull()), "location", rs)
+        wide.filter(month_in_window("month", rs) & F.col("cars").isNotNull() & F.col("location").isNotNull()), "location", rs)
     wd = bounded_broadcast(calendar.select("month", "workdays"))
     return (rows.join(wd, "month", "inner")
             .select("location", "month", "cars", "workdays",
@@ -129,8 +131,7 @@ def _checks():
     wide = wide_sql(OPS_METRICS_LOAD_SQL)
     cpd = with_views(f"""wd AS ({wide_sql("SELECT * FROM m")}),
 ws AS (SELECT wd.* FROM wd, w WHERE wd.month BETWEEN w.s AND w.e AND wd.cars IS NOT NULL
-       AND (wd.location IN (SELECT location FROM l WHERE location IS NOT NULL)
-            OR (wd.location IS NULL AND (SELECT bool_or(location IS NULL) FROM l))))
+       AND wd.location IN (SELECT location FROM l WHERE location IS NOT NULL))
 SELECT ws.location, ws.month, ws.cars, cal.workdays,
        CASE WHEN cal.workdays <> 0 THEN ws.cars / cal.workdays END AS cpd,
        CASE WHEN ws.cars <> 0 THEN ws.emp_hours / ws.cars END AS lhpc

@@ -190,9 +190,11 @@ def filter_scope(ledger: DataFrame, rs: ResolvedScope) -> DataFrame:
 
 
 def keep_scoped_labels(df: DataFrame, label_col: str, rs: ResolvedScope) -> DataFrame:
-    """Rows of `df` whose store label is a selected location (NULL matches
-    NULL when the NULL location is selected)."""
-    return df.filter(null_safe_isin(label_col, list(rs.selected)))
+    """Rows of `df` whose store label is a selected location.
+
+    A store that the store list lacks has no label and never counts, also when
+    ledger rows without a location are selected."""
+    return df.filter(F.col(label_col).isin([x for x in rs.selected if x is not None]))
 
 
 

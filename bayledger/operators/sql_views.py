@@ -8,7 +8,7 @@ from ..sources.metrics import CALENDAR_LOAD_SQL, OPS_METRICS_LOAD_SQL
 
 # l: typed ledger without pseudo-locations; w: default window (s..e);
 # sc: scoped ledger; m: parsed metric rows; ms: metric rows of selectable
-# stores (NULL label matches when the ledger has a NULL location);
+# stores (never those without a label);
 # cal: month calendar.
 REPORT_VIEWS = f"""
 l AS (SELECT location, CAST(date_trunc('month', monthdt) AS DATE) AS month, account, account_num,
@@ -17,8 +17,7 @@ l AS (SELECT location, CAST(date_trunc('month', monthdt) AS DATE) AS month, acco
 w AS (SELECT max(month) AS e, CAST(max(month) - INTERVAL 12 MONTH AS DATE) AS s FROM l),
 sc AS (SELECT l.* FROM l, w WHERE l.month BETWEEN w.s AND w.e),
 m AS ({OPS_METRICS_LOAD_SQL}),
-ms AS (SELECT * FROM m WHERE location IN (SELECT location FROM l WHERE location IS NOT NULL)
-       OR (location IS NULL AND (SELECT bool_or(location IS NULL) FROM l))),
+ms AS (SELECT * FROM m WHERE location IN (SELECT location FROM l WHERE location IS NOT NULL)),
 cal AS ({CALENDAR_LOAD_SQL})"""
 
 

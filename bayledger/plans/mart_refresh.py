@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..operators import mart
 from ..operators.scope import filter_months, filter_pseudo_locations
 from ..sources.tables import write_month_partitions
+from ..session import checkpoint_dir
 from .reports import Inputs
 
 
@@ -35,9 +36,11 @@ def month_fingerprints(inp: Inputs) -> DataFrame:
                     F.count(F.lit(1)).alias("n")))
     calendar = inp.calendar.select("month", F.xxhash64("workdays").cast("decimal(38,0)").alias("h"),
                                    F.lit(1).cast("long").alias("n"))
+    # A changed cost class can move costs in any month.
+    classes = inp.cost_classes.agg(_hash_total(*inp.cost_classes.columns)).first()[0]
     parts = ledger.unionByName(metrics).unionByName(calendar)
     return (parts.groupBy("month")
-            .agg(F.sha2(F.concat_ws("|", F.array_sort(F.collect_list(
+            .agg(F.sha2(F.concat_ws("|", F.lit(str(classes)), F.array_sort(F.collect_list(
                 F.concat_ws(":", F.col("h").cast("string"), F.col("n").cast("string"))))), 256)
                  .alias("fingerprint")))
 
@@ -53,6 +56,7 @@ def _stored(spark: SparkSession, path: str) -> DataFrame | None:
 
 def refresh_store_month_mart(spark: SparkSession, folder: str, table_path: str) -> list:
     """Rewrite the mart partitions of months whose inputs changed; return those months."""
+    checkpoint_dir(spark)
     inp = Inputs(spark, folder)
     fresh = month_fingerprints(inp)
     stored = _stored(spark, f"{table_path}_fingerprints")

@@ -45,12 +45,14 @@ DASHBOARD_INPUTS = ("ledger", "store_metrics", "locations", "workdays", "active_
 def scope_key(inp: Inputs, rs: scope.ResolvedScope) -> str:
     """Stable key of (input files, selection, window).
 
-    Input files are listed from the tables' file index (no data is read);
-    Parquet files are never rewritten in place, so new data means new files
-    and a new key, and a refresh over changed inputs is never skipped.
+    Each table's files count with path, size and modification time, added up
+    by Spark without reading a data column, so a file replaced under the same
+    name gives a new key and no list of files reaches the driver.
     """
-    files = sorted(f for name in DASHBOARD_INPUTS
-                   for f in getattr(inp.tables, name).inputFiles())
+    file = [F.col(f"_metadata.{x}") for x in ("file_path", "file_size", "file_modification_time")]
+    files = [str(getattr(inp.tables, name).select(F.xxhash64(*file).alias("h")).distinct()
+                 .agg(F.count("*"), F.sum(F.col("h").cast("decimal(38,0)"))).first())
+             for name in DASHBOARD_INPUTS]
     text = "|".join([inp.folder, *files, str(rs.locations), str(rs.start), str(rs.end),
                      str(rs.excluded)])
     return hashlib.sha256(text.encode()).hexdigest()[:16]

@@ -19,6 +19,7 @@ def build_session(master: str | None = None, app_name: str = "bayledger",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.sql.session.timeZone", "UTC"))
     if master:
         builder = builder.master(master)
@@ -32,14 +33,16 @@ def build_session(master: str | None = None, app_name: str = "bayledger",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by `spark.checkpoint.dir`.
 
-    Only when the setting is absent (a local run) is a fresh local folder
-    made and registered.
+    A run on one machine may leave it unset and gets a fresh local folder. On a
+    cluster, other machines could not read such a folder, so the setting is required.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or \
         spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise ValueError("spark.checkpoint.dir must name a folder that the whole cluster shares")
     local = tempfile.mkdtemp(prefix="bayledger-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)

@@ -56,8 +56,7 @@ def ops_metrics_quarantine(store_metrics: DataFrame) -> DataFrame:
                          F.lit(None).cast("string").alias("column"),
                          F.col("date").alias("text"),
                          F.lit("unreadable month key").alias("reason")))
-    good = store_metrics.filter(parse_month_key("date").isNotNull())
-    bad_measures = (good.select(
+    bad_measures = (store_metrics.select(
         F.col("location").alias("location_id"), "date",
         F.explode(F.array(*[F.struct(F.lit(src).alias("column"), F.col(src).alias("text"))
                             for src, _ in MEASURES])).alias("m"))
@@ -152,7 +151,7 @@ FROM store_metrics WHERE {month_key_sql('date')} IS NULL
 UNION ALL
 SELECT location AS location_id, date, u.col AS "column", u.text, 'measure is not a number' AS reason
 FROM store_metrics, LATERAL (VALUES {measures}) AS u(col, text)
-WHERE {month_key_sql('date')} IS NOT NULL AND {t} <> ''
+WHERE {t} <> ''
   AND NOT regexp_matches({t}, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$')"""
 
 
