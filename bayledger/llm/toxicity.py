@@ -22,7 +22,10 @@ from bayledger.llm.labelled import held_out, labelled_sample
 
 DICTIONARY_BYTES = 8192
 #: Bytes saved at which a window counts.
-THRESHOLDS = (1, 2, 3, 4, 5)
+THRESHOLDS = (2, 3, 4, 5, 6, 8)
+#: What surrounds the word of a window. zstandard looks for no match in the first and last bytes of its input and
+#: stores very short inputs as they are; with the padding, a short word that only one dictionary holds still counts.
+BEFORE, AFTER = b"\n ", b" " + b"|" * 12
 #: Toxic passages start with so many bytes that are so many times more common in toxic texts.
 STEMS = range(5, 9)
 TIMES = 12
@@ -30,13 +33,14 @@ RIDGE = 0.001
 
 
 def windows(text: bytes) -> list[bytes]:
-    """Windows of one word with its boundaries, in lower case."""
-    return [b" " + w + b" " for w in text.lower().split()]
+    """Windows of one padded word, in lower case."""
+    return [BEFORE + w + AFTER for w in text.lower().split()]
 
 
 def stems(window: bytes) -> list[bytes]:
     """The beginnings of a window, by which toxic passages are found in toxic texts."""
-    return [window[:n] for n in STEMS if n <= len(window)]
+    word = window[len(BEFORE) - 1:len(window) - len(AFTER) + 1]
+    return [word[:n] for n in STEMS if n <= len(word)]
 
 
 def dictionary(samples: list[bytes]) -> zstandard.ZstdCompressionDict:
@@ -54,7 +58,7 @@ class Distance:
         found = [Counter(p for t in texts for p in {p for w in set(windows(t)) for p in stems(w)}) for texts in (toxic, ordinary)]
         least = max(3, len(toxic) // 50)
         common = {p for p, n in found[0].items() if n >= least and n / len(toxic) > TIMES * (found[1][p] + 0.5) / len(ordinary)}
-        passages = [w for t in toxic for w in windows(t) if common.intersection(stems(w))]
+        passages = list(dict.fromkeys(w for t in toxic for w in windows(t) if common.intersection(stems(w))))
         usual = [w for t in ordinary for w in windows(t)]
         random.Random(1).shuffle(usual)
         self.parts = [dictionary(x).as_bytes() for x in (passages or [w for t in toxic for w in windows(t)], usual[:100_000])]
@@ -88,14 +92,19 @@ class Distance:
 
 
 class ToxicityModel:
-    """Dictionaries and calibration. Each half of the texts is measured with dictionaries of the other half to calibrate."""
+    """Dictionaries and calibration.
+
+    Each half of the texts has its own dictionaries and is measured with those
+    of the other half to calibrate. A score takes the mean of both measurements,
+    so that it rests on the same dictionaries as its calibration.
+    """
 
     def __init__(self, sample: list[tuple[bytes, int]], odds: float):
         toxic, ordinary = ([t for t, label in sample if label == k] for k in (1, 0))
         halves = [(toxic[i::2] or toxic, ordinary[i::2] or ordinary) for i in (0, 1)]
+        self.distances = [Distance(*half) for half in halves]
         x, y = [], []
-        for (a, b), (other_a, other_b) in (halves, halves[::-1]):
-            distance = Distance(a, b)
+        for distance, (other_a, other_b) in zip(self.distances, halves[::-1]):
             x += [distance.features(t) for t in other_a + other_b]
             y += [1] * len(other_a) + [0] * len(other_b)
         x, y = np.array(x), np.array(y)
@@ -107,10 +116,9 @@ class ToxicityModel:
             curve = (x * (p * (1 - p))[:, None]).T @ x / len(y) + RIDGE * np.eye(x.shape[1])
             self.weights -= np.linalg.solve(curve, x.T @ (p - y) / len(y) + RIDGE * self.weights)
         self.weights[0] += np.log(odds) - np.log(y.sum() / (len(y) - y.sum()))
-        self.distance = Distance(toxic, ordinary)
 
     def score(self, text: bytes) -> float:
-        x = (self.distance.features(text) - self.mean) / self.scale
+        x = (np.mean([d.features(text) for d in self.distances], axis=0) - self.mean) / self.scale
         return float(1 / (1 + np.exp(-np.clip(self.weights[0] + x @ self.weights[1:], -30, 30))))
 
 
