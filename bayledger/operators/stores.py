@@ -9,6 +9,8 @@ store values; for ratios that is a sum of ratios, by design of the chart.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -97,8 +99,9 @@ def store_mom_values(ledger: DataFrame, wide: DataFrame, calendar: DataFrame,
     """Per (store, month) for the last two months of the scope: revenue and
     operating metrics, and the derived ARO, CPD and LHPC."""
     months = [rs.prev_month, rs.end_month]
-    ledger_side = (filter_scope(ledger, rs)
-                   .filter(F.col("location").isNotNull() & F.col("monthdt").isin(months))
+    # Both months count, also when the scope starts after the first of them.
+    ledger_side = (filter_scope(ledger, replace(rs, start=rs.prev_month))
+                   .filter(F.col("location").isNotNull())
                    .groupBy("location", F.col("monthdt").alias("month"))
                    .agg(range_total_or_null(4000, 4999).alias("revenue")))
     ops_side = (keep_scoped_labels(

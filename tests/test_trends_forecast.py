@@ -2,11 +2,13 @@
 Python versions on small hand-made rows."""
 
 import datetime as dt
+from decimal import Decimal
 
 import numpy as np
 import pytest
 
 from bayledger.operators import forecast, kpis, stores, trends
+from bayledger.operators.scope import ResolvedScope
 
 
 def month(i):
@@ -161,3 +163,17 @@ def test_store_tiles_text_direction_and_targets(spark):
     bay = got[("bay_time", "A")]
     assert (bay["status"], bay["on_target"]) == ("good", True)
     assert got[("aro", "B")]["value_text"] == ""
+
+
+def test_store_change_reads_the_month_before_a_one_month_scope(spark):
+    ledger = spark.createDataFrame([("1 - A", month(0), 4100, Decimal(200)), ("1 - A", month(1), 4100, Decimal(330))],
+                                   "location string, monthdt date, account_num int, value decimal(18,2)")
+    wide = spark.createDataFrame([("1 - A", month(i), 10.0, 5.0, 0.5, 0.5, 9.0) for i in (0, 1)],
+                                 "location string, month date, cars double, emp_hours double, pmix double, "
+                                 "big5 double, bay_time double")
+    calendar = spark.createDataFrame([(month(i), 20) for i in (0, 1)], "month date, workdays int")
+    scope = ResolvedScope(None, month(1), month(1), (), ("1 - A",))
+    change = stores.store_mom_change(stores.store_mom_values(ledger, wide, calendar, scope), scope)
+    found = {r["metric"]: (r["previous"], r["current"]) for r in change.collect()}
+    assert found["aro"] == (20.0, 33.0)
+    assert found["cpd"] == (0.5, 0.5)
