@@ -11,7 +11,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from bayledger.plans import mart_refresh, refresh
+from bayledger.plans import mart_refresh, refresh, reports
 from bayledger.sources import workbooks
 from bayledger.sources.tables import SCHEMAS, read_table
 from bayledger.streaming import ledger_totals_stream, workbook_stream
@@ -159,3 +159,38 @@ def test_mart_refresh_rewrites_only_changed_months(spark):
 
     copy_tables(spark, src, f"{run}/v2", bump)
     assert mart_refresh.refresh_store_month_mart(spark, f"{run}/v2", f"{run}/mart") == [target]
+
+
+def test_mart_table_follows_its_inputs_and_survives_a_stop(spark, monkeypatch):
+    src = folder("sf0.001")
+    run = fresh_dir()
+    copy_tables(spark, src, f"{run}/v1")
+    months = mart_refresh.refresh_store_month_mart(spark, f"{run}/v1", f"{run}/mart")
+    before = mart_refresh.read_store_month_mart(spark, f"{run}/mart")
+    full = reports.store_month_mart(spark, f"{run}/v1").select(before.columns)
+    assert rows(before, before.columns) == rows(full, before.columns)
+
+    # Every input of one month goes.
+    gone = sorted(months)[3]
+    month = F.lit(gone)
+    for name in SCHEMAS:
+        df = read_table(spark, src, name)
+        if name == "ledger":
+            df = df.filter(F.trunc(F.to_date("monthdt"), "month") != month)
+        elif name in ("store_metrics", "workdays"):
+            df = df.filter(~F.lower("date").eqNullSafe(F.lower(F.date_format(month, "yy-MMM"))))
+        df.write.parquet(f"{run}/v2/{name}.parquet")
+
+    def stopped(table, *rest):
+        table.limit(1).write.partitionBy("month").parquet(rest[0])     # part of the rows arrive
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(mart_refresh, "write_month_partitions", stopped)
+        with pytest.raises(RuntimeError):
+            mart_refresh.refresh_store_month_mart(spark, f"{run}/v2", f"{run}/mart")
+    assert rows(mart_refresh.read_store_month_mart(spark, f"{run}/mart"), before.columns) == rows(full, before.columns)
+    assert mart_refresh.refresh_store_month_mart(spark, f"{run}/v2", f"{run}/mart") == [gone]
+    after = mart_refresh.read_store_month_mart(spark, f"{run}/mart")
+    assert rows(after, before.columns) == rows(full.filter(F.col("month") != month), before.columns)
+    assert mart_refresh.refresh_store_month_mart(spark, f"{run}/v2", f"{run}/mart") == []
