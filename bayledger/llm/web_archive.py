@@ -28,15 +28,17 @@ def write_archives(pages: DataFrame, folder: str, compression: str = "gzip") ->
 
     Of equal payloads of at least 100 bytes, the smallest page_id is written in
     full and the others as revisits of it. A null page counts as empty, and a
-    null address is left out. `page_id` must be unique; other columns are not read.
+    null address is left out. A page without page_id gets a random record id, and
+    is a revisit only of a page that has one. Other values of `page_id` must be
+    unique; other columns are not read.
     """
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     pages = pages.withColumns({"digest": F.sha2("html", 256), "bytes": F.octet_length("html")})
     copies = (pages.where(F.col("bytes") >= SMALL).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
               .where("n > 1").select("digest", "first"))
     pages = pages.join(copies, "digest", "left")
-    revisit = F.coalesce(F.col("page_id") != F.col("first"), F.lit(False))
-    name = lambda page: F.concat(F.lit("<urn:page:"), page.cast("string"), F.lit(">"))
+    revisit = F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first"))
+    name = lambda page: F.concat(F.lit("<urn:"), F.coalesce(F.concat(F.lit("page:"), page.cast("string")), F.expr("concat('uuid:', uuid())")), F.lit(">"))
     block = F.concat(F.lit(HTTP), F.when(revisit, F.lit("")).otherwise(F.col("html")))
     record = F.concat(F.lit(MAGIC + "WARC-Type: "), F.when(revisit, F.lit("revisit")).otherwise(F.lit("response")),
                       F.lit("\r\nWARC-Record-ID: "), name(F.col("page_id")),
@@ -151,7 +153,8 @@ def pages_through_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Writes pages to archives in `folder`, reads them back, and returns what each page's record holds.
 
     Returns page_id, payload_bytes, payload_digest, record_type and refers_to.
-    A revisit's payload is that of the page it refers to.
+    A revisit's payload is that of the page it refers to. A page without page_id
+    gives a row without one.
     """
     write_archives(pages, folder)
     number = lambda c: F.regexp_extract(c, r"<urn:page:(-?\d+)>", 1).try_cast("long")

@@ -146,6 +146,15 @@ def test_payloads_with_record_lines_survive_archives(spark, tmp_path):
             assert tuple(found[i])[1:] == (len(payload), hashlib.sha256(payload).hexdigest(), "revisit" if first else "response", first)
 
 
+def test_pages_without_id_keep_their_own_and_later_records(spark, tmp_path):
+    pages = [(None, "u", "first"), (1, "u", "x" * 200), (None, "u", "x" * 200), (None, "u", "y" * 200), (None, "u", "y" * 200), (2, "u", "last")]
+    found = web_archive.pages_through_archives(
+        spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), str(tmp_path / "pages")).collect()
+    digest = lambda html: hashlib.sha256(html.encode()).hexdigest()
+    wanted = [(i, len(html), digest(html), *(("revisit", 1) if i is None and html[0] == "x" else ("response", None))) for i, _, html in pages]
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, wanted))
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # Numbers and addresses made up for the test; 4111111111111111 has a valid check digit.
     text = "é 4111111111111111, +1 (017) 555-7713 jo.34@mail7.example.com 97.51.17.173 2024-02-29 31/12/1999 v1.2 a-b 12\n"
