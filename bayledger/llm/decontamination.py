@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from bayledger.llm.common import BASE, WordHashes, bit_filter, in_filter, mixed, read_table, row_batch, saved
 
-#: 1: the word counts, 0: it is ignored.
-MASKS = ("111010010111", "110110101101", "101101110011")
+#: 1: the word counts, 0: it is ignored. Whichever two of 13 words or one of 12 are replaced, one mask still fits somewhere.
+MASKS = ("10110011011", "11010110101", "10011111001", "11110000111")
 SPAN = len(MASKS[0])
 WINDOW = 13
 EDGE = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -101,9 +101,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_matches: int = 11)
     """(doc_id, item_id, matches, start, end): documents that hold part of a benchmark item.
 
     A document holds an item if `least_matches` of some 13 words in line with
-    each other agree (12 words for an item of 12). Words are compared in lower
+    each other agree (of all its words for a shorter item). Words are compared in lower
     case without punctuation around them; `start` and `end` count such words
-    and bound the part in line with the item. Items under 12 words, and null or
+    and bound the part in line with the item. Items under 11 words, and null or
     empty texts, match nothing. One row for each pair, the best match.
     Columns other than the ids and texts are not read.
     """

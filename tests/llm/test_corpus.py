@@ -1,6 +1,7 @@
 """Corpus operators against brute-force versions, exact round trips and odd rows. All texts are made up for the tests."""
 
 import hashlib
+import itertools
 import os
 import random
 import zlib
@@ -118,6 +119,16 @@ def test_benchmark_items_are_found_with_replaced_words_only_where_they_are(spark
     assert next((r.start, r.end) for r in found if r.doc_id == 1) == (100, 140)
 
 
+def test_benchmark_items_are_found_whichever_words_are_replaced(spark):
+    items = {13: words(13, 200), 12: words(12, 201)}
+    gone = [(13, set(pair)) for pair in itertools.combinations(range(13), 2)] + [(12, {i}) for i in range(12)]
+    docs = [(k, " ".join(words(20, 300 + k) + [f"new{j}" if j in out else w for j, w in enumerate(items[n])] + words(20, 500 + k)))
+            for k, (n, out) in enumerate(gone)]
+    found = decontamination.contaminated(spark.createDataFrame(docs, "doc_id long, text string"),
+                                         spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.matches) for r in found.collect()) == [(k, n, 11) for k, (n, _) in enumerate(gone)]
+
+
 def test_sources_reach_their_targets(spark, docs):
     many = spark.range(3000).selectExpr("id as doc_id", "repeat('w ', cast(id % 40 as int)) as text",
                                         "case when id % 3 = 0 then 'hot' when id % 50 = 1 then null else concat('s', id % 5) end as source")
