@@ -1,13 +1,14 @@
 """Benchmark passages in training documents, found even where words were replaced.
 
 Fixed masks over a span of words choose the words that count; the others are
-ignored, so a hit survives replaced words. Hits join test and training hashes,
-and the words around each hit are then compared one by one.
+ignored, so a hit survives replaced words. In items shorter than the span, all
+words count. Hits join test and training hashes, and the words around each hit
+are then compared one by one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,8 @@ from bayledger.llm.common import BASE, WordHashes, bit_filter, in_filter, mixed,
 #: 1: the word counts, 0: it is ignored. Whichever two of 13 words or one of 12 are replaced, one mask still fits somewhere.
 MASKS = ("10110011011", "11010110101", "10011111001", "11110000111")
 SPAN = len(MASKS[0])
+#: Items of fewer words match nothing: phrases that short stand in many documents by chance.
+SHORTEST = 5
 WINDOW = 13
 EDGE = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
@@ -27,20 +30,20 @@ def plain(word: bytes) -> bytes:
     return word.decode("utf-8", "replace").lower().encode().strip(EDGE)
 
 
-def seeds(words: np.ndarray) -> list[np.ndarray]:
-    """For each mask, the hash of the words that count at every position of at least SPAN words."""
-    n, found = len(words) - SPAN + 1, []
-    for k, mask in enumerate(MASKS):
-        total = np.full(n, k, np.uint64)
+def seeds(words: np.ndarray, masks: Iterable[str]) -> list[np.ndarray]:
+    """For each mask, the hash of the words that count at every position where it fits."""
+    found = []
+    for mask in masks:
+        total = np.full(max(0, len(words) - len(mask) + 1), int(mask, 2), np.uint64)
         for i, counts in enumerate(mask):
             if counts == "1":
-                total = total * np.uint64(BASE) + words[i:i + n]
+                total = total * np.uint64(BASE) + words[i:i + len(total)]
         found.append(mixed(total))
     return found
 
 
 def test_seeds(benchmark: DataFrame) -> DataFrame:
-    """(item_id, words, seeds, places) of every benchmark item that has words."""
+    """(item_id, words, seeds, places) of every benchmark item of at least SHORTEST words."""
     schema = pa.schema([("item_id", pa.int64()), ("words", pa.list_(pa.int64())), ("seeds", pa.list_(pa.int64())),
                         ("places", pa.list_(pa.int32()))])
 
@@ -50,8 +53,8 @@ def test_seeds(benchmark: DataFrame) -> DataFrame:
             rows = []
             for item_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 words = hashed.of([w for w in (text.as_py() or b"").split() if plain(w)])
-                if len(words) >= SPAN and item_id is not None:
-                    found = seeds(words)
+                if len(words) >= SHORTEST and item_id is not None:
+                    found = seeds(words, MASKS if len(words) >= SPAN else ["1" * len(words)])
                     rows.append((item_id, words.view(np.int64), np.concatenate(found).view(np.int64),
                                  np.tile(np.arange(len(found[0]), dtype=np.int32), len(found))))
             yield row_batch(rows, schema)
@@ -60,7 +63,7 @@ def test_seeds(benchmark: DataFrame) -> DataFrame:
             .mapInArrow(emit, "item_id long, words array<long>, seeds array<long>, places array<int>"))
 
 
-def stretches(docs: DataFrame, bits: np.ndarray) -> DataFrame:
+def stretches(docs: DataFrame, bits: np.ndarray, masks: list[str]) -> DataFrame:
     """(doc_id, start, words, seeds, places): the stretches of documents around words whose seed is in the filter."""
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("words", pa.list_(pa.int64())),
                         ("seeds", pa.list_(pa.int64())), ("places", pa.list_(pa.int32()))])
@@ -74,9 +77,7 @@ def stretches(docs: DataFrame, bits: np.ndarray) -> DataFrame:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 words = hashed.of((text.as_py() or b"").split())
                 words = words[words != empty]
-                if len(words) < SPAN:
-                    continue
-                found = seeds(words)
+                found = seeds(words, masks)
                 hits = []
                 for values in found:
                     hits.append(np.flatnonzero(in_filter(bits, values.view(np.int64))))
@@ -101,14 +102,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_matches: int = 11)
     """(doc_id, item_id, matches, start, end): documents that hold part of a benchmark item.
 
     A document holds an item if `least_matches` of some 13 words in line with
-    each other agree (of all its words for a shorter item). Words are compared in lower
+    each other agree (of all its words for an item of 11 or 12), or if it has all
+    words of an item of 5 to 10 in a row. Words are compared in lower
     case without punctuation around them; `start` and `end` count such words
-    and bound the part in line with the item. Items under 11 words, and null or
+    and bound the part in line with the item. Items under 5 words, and null or
     empty texts, match nothing. One row for each pair, the best match.
     Columns other than the ids and texts are not read.
     """
     items = saved(test_seeds(benchmark).distinct())
-    parts = saved(stretches(docs, bit_filter(items.select(F.explode("seeds").alias("value")))))
+    short = items.select(F.size("words").alias("n")).where(F.col("n") < SPAN).distinct().collect()
+    parts = saved(stretches(docs, bit_filter(items.select(F.explode("seeds").alias("value"))), [*MASKS, *("1" * n for n, in short)]))
     pairs = lambda df: df.select(F.explode(F.arrays_zip("seeds", "places")).alias("hit"), "*")
     tests = pairs(items).select("item_id", F.col("hit.seeds").alias("seed"), F.col("hit.places").alias("there"))
     shifts = (pairs(parts).select("doc_id", "start", F.col("hit.seeds").alias("seed"), F.col("hit.places").alias("here"))
@@ -125,14 +128,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_matches: int = 11)
                 width = min(WINDOW, len(test))
                 if b - a >= width:
                     sums = np.r_[0, np.cumsum(same)]
-                    rows.append((x["doc_id"], x["item_id"], int((sums[width:] - sums[:-width]).max()), x["start"] + a, x["start"] + b))
+                    matches = int((sums[width:] - sums[:-width]).max())
+                    if matches >= (least_matches if width >= SPAN else width):
+                        rows.append((x["doc_id"], x["item_id"], matches, x["start"] + a, x["start"] + b))
             yield row_batch(rows, schema)
 
     found = (shifts.join(parts.select("doc_id", "start", "words"), ["doc_id", "start"])
              .join(items.select("item_id", F.col("words").alias("item")), "item_id")
              .select("doc_id", "start", "shift", "words", "item_id", "item")
              .mapInArrow(compare, "doc_id long, item_id long, matches int, start int, end int"))
-    return (found.where(F.col("matches") >= least_matches).groupBy("doc_id", "item_id")
+    return (found.groupBy("doc_id", "item_id")
             .agg(F.max(F.struct("matches", "start", "end")).alias("best")).select("doc_id", "item_id", "best.*"))
 
 

@@ -129,6 +129,16 @@ def test_benchmark_items_are_found_whichever_words_are_replaced(spark):
     assert sorted((r.doc_id, r.item_id, r.matches) for r in found.collect()) == [(k, n, 11) for k, (n, _) in enumerate(gone)]
 
 
+def test_short_benchmark_items_are_found_only_whole(spark):
+    items = {n: words(n, 600 + n) for n in range(4, 12)}
+    docs = [(n, " ".join(words(30, n) + w + words(30, 50 + n))) for n, w in items.items()]
+    docs += [(100 + n, " ".join(w).upper() + "?") for n, w in items.items()]
+    docs += [(200 + n, " ".join(words(30, n) + w[:-1] + ["new"] + words(30, 50 + n))) for n, w in items.items()]
+    found = decontamination.contaminated(spark.createDataFrame(docs, "doc_id long, text string"),
+                                         spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id long, text string"))
+    assert sorted(tuple(r) for r in found.collect()) == [(n, n, n, 30, 30 + n) for n in range(5, 12)] + [(100 + n, n, n, 0, n) for n in range(5, 12)]
+
+
 def test_sources_reach_their_targets(spark, docs):
     many = spark.range(3000).selectExpr("id as doc_id", "repeat('w ', cast(id % 40 as int)) as text",
                                         "case when id % 3 = 0 then 'hot' when id % 50 = 1 then null else concat('s', id % 5) end as source")
