@@ -20,6 +20,8 @@ PHONE = r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3}[ .-]?\d{3,4}(?!\d)|\+\d{1,3
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 ACCOUNT = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
 ANY = "|".join((EMAIL, ACCESS_KEY, ADDRESS, DATE, PHONE, SOCIAL, ACCOUNT))
+#: Found in every text where ANY is, and quicker to look for.
+HINT = r"@|\d\d|\d(?:[ .-]\d){3}|[0-9a-fA-F]{32}"
 
 ROUNDS = 6
 FIRST_DAY = "1900-01-01"
@@ -124,7 +126,7 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     between = F.split("text", ANY, -1)
     changed = F.array_join(F.flatten(F.zip_with(between, F.transform(values, lambda v: pseudonym(v, key)),
                                                 lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
-    candidate = F.coalesce(F.col("text").rlike(r"@|\d\d"), F.lit(False))
+    candidate = F.coalesce(F.col("text").rlike(HINT), F.lit(False))
     return docs.withColumns({"n_replaced": F.when(candidate, F.size(values)).otherwise(0).cast("long"),
                              "text": F.when(candidate, changed).otherwise(F.col("text"))})
 

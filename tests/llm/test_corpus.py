@@ -189,6 +189,15 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert [found[i].text for i in (3, 4, 5)] == [None, "", "nothing 2024 here"] and found[3].n_replaced == 0
 
 
+def test_values_without_adjacent_digits_are_replaced_alike_everywhere(spark):
+    # Addresses, card number and key made up for the test.
+    values = ["8.8.8.8", "4 1 1 1 1 1 1 1 1 1 1 1 1 1 1 1", "4-1-1-1-1-1-1-1-1-1-1-1-1-1-1-1", "a1b2c3d4e5f6a7b8c9d0e1f2a3b4c5d6", "jo@example.com"]
+    rows = [(i, f"see {v}") for i, v in enumerate(values)] + [(10 + i, f"see {v}, 12") for i, v in enumerate(values)]
+    found = rows_of(pseudonyms.pseudonymise(spark.createDataFrame(rows, "doc_id long, text string"), "key"))
+    for i, v in enumerate(values):
+        assert found[i].n_replaced == 1 and v not in found[i].text and found[10 + i].text == found[i].text + ", 12"
+
+
 def test_number_permutations_are_one_to_one(spark):
     ids = spark.range(5000)
     pairs = ids.select(pseudonyms.permute_pair(F.floor(F.col("id") / 229), F.col("id") % 229, pseudonyms.DAY_FACTORS, "k").alias("p"))
