@@ -15,11 +15,14 @@ OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 EMAIL = r"[\p{L}\p{N}._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ACCESS_KEY = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])"
 ADDRESS = rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?\d)"
-DATE = r"(?<!\d)(?:(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])|(?:0[1-9]|[12]\d|3[01])/(?:0[1-9]|1[0-2])/(?:19|20)\d\d)(?!\d)"
+DATE = r"(?<!\d)(?:(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])|(?:(?:0[1-9]|[12]\d|3[01])/(?:0[1-9]|1[0-2])|(?:0[1-9]|1[0-2])/(?:1[3-9]|2\d|3[01]))/(?:19|20)\d\d)(?!\d)"
 PHONE = r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3}[ .-]?\d{3,4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 ACCOUNT = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
-ANY = "|".join((EMAIL, ACCESS_KEY, ADDRESS, DATE, PHONE, SOCIAL, ACCOUNT))
+#: Phone numbers without a country code. Those of the second kind could also begin an account number, which goes first.
+NATIONAL = r"(?<!\d)(?:\d{3}-\d{3}-\d{4}|0\d{2,4}[ /-]\d{6,8}(?! \d{5}(?!\d)))(?!-?\d)"
+GROUPED = r"(?<!\d)(?:\d{3}[ .-]\d{3}[ .-]\d{4}|0\d{2,4}[ /-]\d{6,8}|0\d{2,4}[ -]\d{3,4}[ -]\d{3,4}|0\d(?:[ .-]\d\d){4})(?!\d)"
+ANY = "|".join((EMAIL, ACCESS_KEY, ADDRESS, DATE, PHONE, SOCIAL, NATIONAL, ACCOUNT, GROUPED))
 #: Found in every text where ANY is, and quicker to look for.
 HINT = r"@|\d\d|\d(?:[ .-]\d){3}|[0-9a-fA-F]{32}"
 
@@ -27,6 +30,8 @@ ROUNDS = 6
 FIRST_DAY = "1900-01-01"
 #: Days from 1900 to 2099 are 319 * 229.
 DAY_FACTORS = (319, 229)
+#: Each repeat ends the search for a day over 12 with a chance of 3 in 5.
+MOST_REPEATS = 100
 
 
 def _rounds(state: Column, change_left: object, change_right: object) -> Column:
@@ -90,26 +95,38 @@ def permute_address(value: Column, key: str) -> Column:
 
 
 def permute_date(value: Column, key: str) -> Column:
-    """Permutes the days from 1900 to 2099 in the way the date is written; what is no date (30 February) stays."""
+    """Permutes the days from 1900 to 2099 in the way the date is written; what is no date (30 February) stays.
+
+    Only a day over 12 tells month/day/year from day/month/year. Such dates are
+    therefore permuted again until the day is over 12, which keeps them apart
+    from all others and is one to one as well.
+    """
     iso = F.substring(value, 5, 1) == "-"
-    day = F.coalesce(F.try_to_timestamp(value, F.lit("yyyy-MM-dd")), F.try_to_timestamp(value, F.lit("dd/MM/yyyy")))
-    number = F.datediff(day, F.lit(FIRST_DAY).cast("date"))
-    moved = F.transform(F.array(permute_pair(F.floor(number / DAY_FACTORS[1]), number % DAY_FACTORS[1], DAY_FACTORS, key)),
-                        lambda x: F.date_add(F.lit(FIRST_DAY).cast("date"), (x.left * DAY_FACTORS[1] + x.right).cast("int")))
-    written = F.get(moved, F.lit(0))
-    return F.coalesce(F.when(iso, F.date_format(written, "yyyy-MM-dd")).otherwise(F.date_format(written, "dd/MM/yyyy")), value)
+    month_first = ~iso & (F.substring(value, 4, 2) > "12")
+    day = F.coalesce(*[F.try_to_timestamp(value, F.lit(way)) for way in ("yyyy-MM-dd", "dd/MM/yyyy", "MM/dd/yyyy")])
+    date = lambda number: F.date_add(F.lit(FIRST_DAY).cast("date"), number.cast("int"))
+
+    def moved(number: Column, i: Column) -> Column:
+        pair = permute_pair(F.floor(number / DAY_FACTORS[1]), number % DAY_FACTORS[1], DAY_FACTORS, key)
+        following = F.get(F.transform(F.array(pair), lambda x: x.left * DAY_FACTORS[1] + x.right), F.lit(0))
+        return F.when((i > 1) & (F.dayofmonth(date(number)) > 12), number).otherwise(following)
+
+    repeats = F.sequence(F.lit(1), F.when(month_first, MOST_REPEATS).otherwise(1))
+    written = date(F.aggregate(repeats, F.datediff(day, F.lit(FIRST_DAY).cast("date")).cast("long"), moved))
+    return F.coalesce(F.when(iso, F.date_format(written, "yyyy-MM-dd")).when(month_first, F.date_format(written, "MM/dd/yyyy"))
+                      .otherwise(F.date_format(written, "dd/MM/yyyy")), value)
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one value that ANY has found; an e-mail keeps its domain and a phone number its country code."""
+    """The pseudonym of one value that ANY has found; an e-mail keeps its domain, a phone number its country code or else a first digit outside parentheses."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
-    country = F.regexp_extract(value, r"^\+\d{1,3}", 0)
+    country = F.regexp_extract(value, r"^(?:\+\d{1,3}|\d)", 0)
     return (F.when(F.contains(value, F.lit("@")), F.concat(permute_text(F.substring_index(value, "@", 1), key), F.lit("@"),
                                                            F.substring_index(value, "@", -1)))
             .when(whole("[0-9a-fA-F]{32,64}"), permute_text(value, key, 6))
             .when(whole(ADDRESS), permute_address(value, key))
             .when(whole(DATE), permute_date(value, key))
-            .when(whole(PHONE), F.concat(country, permute_text(F.substring(value, F.length(country) + 1, F.length(value)), key)))
+            .when(whole("|".join((PHONE, NATIONAL, GROUPED))), F.concat(country, permute_text(F.substring(value, F.length(country) + 1, F.length(value)), key)))
             .when(whole(SOCIAL), permute_text(value, key))
             .otherwise(permute_account(value, key)))
 

@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import os
 import random
+import re
 import zlib
 
 import pytest
@@ -198,6 +199,27 @@ def test_values_without_adjacent_digits_are_replaced_alike_everywhere(spark):
         assert found[i].n_replaced == 1 and v not in found[i].text and found[10 + i].text == found[i].text + ", 12"
 
 
+@pytest.mark.parametrize(("value", "form"), [
+    # Numbers and dates made up for the test.
+    ("555-123-4567", r"5\d\d-\d{3}-\d{4}"), ("555.123.4567", r"5\d\d\.\d{3}\.\d{4}"), ("555 123 4567", r"5\d\d \d{3} \d{4}"),
+    ("0171 2345678", r"0\d{3} \d{7}"), ("020 7946 0958", r"0\d\d \d{4} \d{4}"), ("01 23 45 67 89", r"0\d( \d\d){4}"),
+    ("12/25/1984", r"(0[1-9]|1[0-2])/(1[3-9]|2\d|3[01])/(19|20|21)\d\d")])
+def test_national_phones_and_month_first_dates_keep_their_form(spark, value, form):
+    rows = [(1, f"on {value}."), (2, f"{value} {value}, 8 times"), (3, "4111 1111 1111 1111 and 123-456-7890-123")]
+    found = rows_of(pseudonyms.pseudonymise(spark.createDataFrame(rows, "doc_id long, text string"), "key"))
+    new = found[1].text[3:-1]
+    assert new != value and re.fullmatch(form, new) and found[1].n_replaced == 1
+    assert value not in found[2].text and found[3].n_replaced == 2
+    if value in ("555-123-4567", "0171 2345678", "12/25/1984"):
+        assert found[2].text == f"{new} {new}, 8 times"
+
+
+def test_month_first_dates_are_permuted_one_to_one(spark):
+    days = spark.range(3000).select(F.date_format(F.date_add(F.lit("1984-01-01").cast("date"), F.col("id").cast("int")), "MM/dd/yyyy").alias("day"))
+    found = days.where("substring(day, 4, 2) > '12'").select("day", pseudonyms.permute_date(F.col("day"), "k").alias("new")).collect()
+    assert len({r.new for r in found}) == len(found) > 1500 and all(r.new[3:5] > "12" for r in found)
+
+
 def test_number_permutations_are_one_to_one(spark):
     ids = spark.range(5000)
     pairs = ids.select(pseudonyms.permute_pair(F.floor(F.col("id") / 229), F.col("id") % 229, pseudonyms.DAY_FACTORS, "k").alias("p"))
