@@ -84,11 +84,14 @@ def bucket_count(docs: DataFrame, text: str = "text", bytes_each: int = 16 << 20
     return max(least, -(-total // bytes_each))
 
 
-def packed(ids: np.ndarray, hashes: np.ndarray, decided: bool, buckets: int, dtype: str) -> Iterator[tuple]:
-    """Rows of PACKED for hashes whose `ids` ascend: one for each bucket, ids run-length coded."""
+def packed(ids: np.ndarray, hashes: np.ndarray, decided: bool, buckets: int, dtype: str, keys: np.ndarray | None = None) -> Iterator[tuple]:
+    """Rows of PACKED for hashes whose `ids` ascend: one for each bucket, ids run-length coded.
+
+    Buckets go by hash, or by `keys` for whole ("<u8") hashes.
+    """
     if not len(ids):
         return
-    bucket = (hashes % np.uint64(buckets)).astype(np.int64)
+    bucket = ((hashes if keys is None else keys) % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     ids, hashes, bucket = ids[order], (hashes // np.uint64(buckets) if dtype == "<u4" else hashes)[order], bucket[order]
     cuts = np.flatnonzero(np.diff(bucket)) + 1

@@ -5,8 +5,8 @@ by bucket, and each window that also starts in a document with a smaller id is
 marked. Marked windows merge into maximal intervals of words, which are cut out.
 
 Each block of documents settles its own repeats first and sends one document
-per hash, so a passage shared by a third of the corpus stays spread out. Two
-different windows agree in their 64-bit hash with a chance of about one in
+per hash; what is settled is gathered by document. So a passage shared by a
+third of the corpus stays spread out. Two different windows agree in their 64-bit hash with a chance of about one in
 2**64 for each pair.
 """
 
@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from bayledger.llm.common import (PACKED, RollingHash, WordHashes, blocks, bucket_count, by_id, packed, read_table,
+from bayledger.llm.common import (PACKED, RollingHash, WordHashes, blocks, bucket_count, by_id, mixed, packed, read_table,
                                   row_batch, unpacked)
 
 PACKED_ARROW = pa.schema([("bucket", pa.int32()), ("decided", pa.bool_()), ("ids", pa.binary()),
@@ -41,7 +41,7 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
             later = np.empty(len(ids), bool)
             later[order] = owner > np.repeat(owner[starts], np.diff(np.r_[starts, len(ids)]))
             rows = [*packed(ids[~later], hashes[~later], False, buckets, "<u8"),
-                    *packed(ids[later], hashes[later], True, buckets, "<u8")]
+                    *packed(ids[later], hashes[later], True, buckets, "<u8", mixed(ids[later].view(np.uint64)))]
             yield row_batch(rows, PACKED_ARROW)
 
     def meet(rows: pa.Table) -> pa.Table:

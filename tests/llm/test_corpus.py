@@ -58,6 +58,17 @@ def test_passages_are_cut_as_by_comparing_all_windows(docs):
         assert sum(b - a for a, b in zip(found[i].starts, found[i].ends)) == len(gone)
 
 
+def test_a_passage_of_many_documents_is_spread_over_tasks(spark):
+    passage, setting = " ".join(words(20, 9)), "spark.sql.adaptive.coalescePartitions.enabled"
+    docs = spark.createDataFrame([(i, passage) for i in range(400)], "doc_id long, text string").repartition(2)
+    spark.conf.set(setting, "false")
+    try:
+        found = substring_dedup.repeated_windows(docs, 20).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset(setting)
+    assert {r.doc_id for r in found} == set(range(1, 400)) and len({r.task for r in found}) > 4
+
+
 @pytest.mark.parametrize("most", [1, 2])
 def test_lines_are_dropped_as_by_looking_each_up(docs, most):
     key = lambda line: "".join(c.lower() if c.isascii() else c for c in line.strip(line_dedup.BLANKS))
