@@ -218,6 +218,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     `words` words has all its words as its one shingle; without words (null,
     empty or blank text) it has none and links with nothing. `doc_id` must be
     unique; columns other than doc_id and text are not read.
+
+    The result is the groups, not their links: documents already known to be in
+    one group are not compared, so links are neither listed nor counted.
     """
     docs = docs.select("doc_id", "text")
     sets = saved(shingle_sets(docs, words))
