@@ -91,7 +91,11 @@ def training_order(docs: DataFrame, **options: object) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Words that the mix takes from every document, beside its source's size and target."""
+    """Words that the mix takes from every document, beside its source's size and target.
+
+    Sorted by range of each document's first position; documents left out come last.
+    """
     found = training_positions(read_table(spark, folder, "documents"))
     return found.select("doc_id", "size", "source_size", "target",
-                        (F.col("size") * F.size("positions")).alias("taken"), "positions")
+                        (F.col("size") * F.size("positions")).alias("taken"), "positions").orderBy(
+                            F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")

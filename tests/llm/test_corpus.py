@@ -165,6 +165,12 @@ def test_sources_reach_their_targets(spark, docs):
     assert ordered == sorted(ordered) and all(0 <= x <= 1 for x in ordered)
 
 
+def test_source_mix_comes_in_training_order(spark):
+    found = source_mix.source_mix(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001").collect()
+    order = [(r.positions[0] if r.positions else 2, r.doc_id) for r in found]
+    assert order == sorted(order) and order[0][0] < 1
+
+
 def test_payloads_with_record_lines_survive_archives(spark, tmp_path):
     # A payload that holds a whole made-up record.
     fake = "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:99>\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
