@@ -18,8 +18,9 @@ from bayledger.llm.common import saved
 #: Everything but A-Z, a-z and À-ÿ. Java takes ten times as long for the same set written as what it leaves out.
 BETWEEN = r"[\x00-\x40\x5B-\x60\x7B-\xBF\x{100}-\x{10FFFF}]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: One edit touches at most two bigrams, so one of any three is left.
-PREFIX = 3
+#: Bigrams that index a word. One edit touches at most two, so three would do; more leave a choice of pivots that
+#: stand further inside the word, so that more letters must agree.
+PREFIX = 7
 #: Every further letter that must agree leaves about one in so many words.
 SPREAD = 6
 
@@ -56,7 +57,7 @@ def with_pivots(words: DataFrame) -> DataFrame:
     grams = each.join(each.groupBy("gram").agg(F.count("*").alias("df")), "gram")
     ordered = grams.groupBy("word", "n", "length").agg(F.sort_array(F.collect_list(F.struct("df", "gram", "at"))).alias("grams"))
     # Occurrences of one bigram stand or fall together, or the order would not decide between two words.
-    last = F.get("grams", F.lit(PREFIX - 1))
+    last = F.get("grams", F.least(F.size("grams"), F.lit(PREFIX)) - 1)
     prefix = F.filter("grams", lambda g: F.struct(g["df"], g["gram"]) <= F.struct(last["df"], last["gram"]))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +122,7 @@ def spelling_variants(occurrences: DataFrame, least_length: int = 5, least_count
     forms lead to, or the word itself. Null words and words under
     `least_length` characters, which must be 5 or more, are left out.
     """
-    if least_length < PREFIX + 2:
+    if least_length < 5:
         raise ValueError("words must have 5 characters or more")
     if times < 2:
         raise ValueError("a form must occur at least twice as often, or forms could lead in a circle")
