@@ -6,6 +6,7 @@ Words are runs of characters other than space and the control characters
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -29,6 +30,16 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def release(spark: SparkSession) -> None:
+    """Lets Spark delete the shuffle files and saved tables that nothing refers to any more.
+
+    Spark does so only when the driver's memory is cleaned, which may otherwise
+    not happen during a loop that leaves many small files.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table `name` of a folder of tables."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -37,7 +48,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 class WordHashes(dict):
     """64-bit hash of each word, remembered while the vocabulary is small enough."""
 
-    def __init__(self, normalise: Callable[[bytes], bytes] | None = None, remember: int = 500_000):
+    def __init__(self, normalise: Callable[[bytes], bytes] | None = None, remember: int = 100_000):
         super().__init__()
         self.normalise, self.remember = normalise, remember
 
@@ -117,7 +128,7 @@ def by_id(ids: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, list[np.ndar
 
 
 def blocks(batches: Iterable[pa.RecordBatch], features: Callable[[bytes], np.ndarray],
-           size: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+           size: int = 1 << 19) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(ids, hashes) of whole documents in blocks of about `size` hashes, ids ascending."""
     held: list[tuple[int, np.ndarray]] = []
     total = 0

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from bayledger.llm.common import saved
+from bayledger.llm.common import release, saved
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -29,5 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         if now == before:
             break
         before = now
+        del least, large, small, both
+        release(links.sparkSession)
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionAll(
         edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from bayledger.llm.common import (PACKED, RollingHash, WordHashes, bit_filter, blocks, bucket_count, by_id, in_filter, packed, read_table,
-                                  row_batch, saved, unpacked)
+                                  release, row_batch, saved, unpacked)
 from bayledger.llm.components import connected_components
 from bayledger.llm.substring_dedup import PACKED_ARROW
 
@@ -156,14 +156,15 @@ def linked_components(docs: DataFrame, sizes: DataFrame, words: int, percent: in
     tokens = rows.select("doc_id", F.explode("shingles").alias("shingle"))
     # Stored apart, so that adaptive execution can split the join where a shingle is very common.
     frequent = saved(tokens.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1"))
-    ordered = saved(tokens.join(frequent, "shingle").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("df", "shingle"))).alias("order"))
+    ordered = saved(tokens.join(frequent, "shingle").groupBy("doc_id").agg(F.transform(
+        F.sort_array(F.collect_list(F.struct("df", "shingle"))), lambda x: x["shingle"]).alias("order"))
                     .join(active, "doc_id").withColumn("m", F.size("order")).where(F.col("m") >= needed))
     # Of the shingles in common, the rarest stands early enough in both documents' orders.
-    prefix = (ordered.select("doc_id", "n", "m", F.posexplode(F.slice("order", F.lit(1), (F.col("m") - needed + 1).cast("int"))).alias("at", "token"))
-              .select("doc_id", "n", "m", (F.col("m") - F.col("at")).alias("left"), F.col("token.shingle").alias("shingle")))
+    prefix = (ordered.select("doc_id", "n", "m", F.posexplode(F.slice("order", F.lit(1), (F.col("m") - needed + 1).cast("int"))).alias("at", "shingle"))
+              .select("doc_id", "n", "m", (F.col("m") - F.col("at")).alias("left"), "shingle"))
     together = saved(prefix.groupBy("shingle").agg(F.count("*").alias("k")).where("k > 1").select("shingle"))
     prefix = saved(prefix.join(together, "shingle"))
-    segments = ordered.select("doc_id", "n", F.col("order.shingle").alias("shingles"))
+    segments = ordered.select("doc_id", "n", F.col("order").alias("shingles"))
     def may_pass(n1: Column, left1: Column, n2: Column, left2: Column) -> Column:
         """At its first shingle in common, a pair has at most what is left of either order in common."""
         most = F.least(left1, left2)
@@ -200,6 +201,8 @@ def linked_components(docs: DataFrame, sizes: DataFrame, words: int, percent: in
         links = found if links is None else links.unionAll(found)
         gained = found.count()
         turn, paying = turn + 1, gained > PAYING * pairs.count()
+        del lists, open_lists, apart, pairs, found
+        release(docs.sparkSession)
         if gained:
             components = connected_components(links).withColumnRenamed("node", "doc_id")
         if last:

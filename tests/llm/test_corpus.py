@@ -274,6 +274,7 @@ def test_empty_tables_give_empty_results(spark, docs, tmp_path):
 
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, docs):
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    docs = docs.withColumns({"score": F.lit(1), "predicted": F.lit("x"), "held_out": F.lit(None).cast("string"), "document": F.lit(2)})
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, folder)
         assert kept.columns == docs.columns, name
