@@ -23,8 +23,9 @@ from bayledger.session import in_checkpoint_dir
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose toxicity score is under 0.7; the classifier learns from the folder's labelled documents."""
-    scores = score_toxicity(docs, read_table(spark, folder, "labels"), training=read_table(spark, folder, "documents"), keep=docs.columns)
-    return scores.where("predicted = 0").select(docs.columns)
+    whole = docs.select("doc_id", "text", F.struct(*docs.columns).alias("document"))
+    scores = score_toxicity(whole, read_table(spark, folder, "labels"), training=read_table(spark, folder, "documents"), keep=["document"])
+    return scores.where("predicted = 0").select("document.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

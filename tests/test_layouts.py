@@ -15,7 +15,7 @@ def copied(tmp_path, spark=None, parts=()):
         if name in parts:
             spark.read.parquet(f"{folder('sf0.001')}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
         else:
-            shutil.copy(f"{folder('sf0.001')}/{name}.parquet", tmp_path)
+            shutil.copyfile(f"{folder('sf0.001')}/{name}.parquet", f"{tmp_path}/{name}.parquet")
     return str(tmp_path)
 
 
@@ -32,7 +32,7 @@ def test_refresh_key_notices_a_file_replaced_under_the_same_name(spark, tmp_path
     key = lambda: refresh.scope_key(inp := reports.Inputs(spark, place), inp.resolve(Scope()))
     before = key()
     assert before == key()
-    shutil.copy(f"{folder('sf0.01')}/ledger.parquet", place)
+    shutil.copyfile(f"{folder('sf0.01')}/ledger.parquet", f"{place}/ledger.parquet")
     spark.catalog.refreshByPath(place)
     assert key() != before
 
