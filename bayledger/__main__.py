@@ -1,9 +1,11 @@
-"""Command line: run one report or the dashboard refresh over a folder of tables.
+"""Command line: run one report or the dashboard refresh over a folder of
+tables, or make that folder from the raw sources.
 
     python -m bayledger report kpi_scorecard /data/lube /out/scorecard
     python -m bayledger report store_leaderboards /data/lube /out/boards \\
         --location "1001 - Harborview Flagship" --start 2024-01 --end 2024-12
     python -m bayledger refresh /data/lube
+    python -m bayledger import /landing/lube /data/lube
 
 Reports are written as Parquet to a new output folder (an existing folder is
 never overwritten). Under spark-submit the cluster decides the master.
@@ -16,7 +18,7 @@ import datetime as dt
 import inspect
 
 from .operators.scope import Scope
-from .plans import refresh, reports
+from .plans import refresh, reports, source_import
 from .session import build_session
 
 
@@ -46,9 +48,15 @@ def main(argv=None) -> None:
         p.add_argument("--end", help="last month, YYYY-MM")
     sub.choices["refresh"].add_argument("folder")
     sub.choices["refresh"].add_argument("--root", help="output root (default: checkpoint folder)")
+    imp = sub.add_parser("import", help="turn raw sources into the input tables")
+    imp.add_argument("landing", help="folder holding the raw sources")
+    imp.add_argument("folder", help="folder for the tables; existing ones are kept")
     args = parser.parse_args(argv)
 
     spark = build_session()
+    if args.command == "import":
+        source_import.import_sources(spark, args.landing, args.folder).show(100, truncate=False)
+        return
     sel = _scope(args)
     if args.command == "refresh":
         refresh.dashboard_refresh(spark, args.folder, args.root, sel).show(truncate=False)

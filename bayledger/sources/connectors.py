@@ -9,6 +9,7 @@ the rest of the library does not care where a table came from.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,23 +68,39 @@ def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
                        for f in schema.fields])
 
 
-def read_store_metrics_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The metric sheet exported as CSV with a header row; blank fields are NULL.
+def read_csv_sheet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A sheet exported as CSV with a header row, one file or a folder of files.
 
-    Measures stay text, exactly as typed, for `ops_metrics_load` to parse.
+    Text stays exactly as typed, white space and leading zeros included; empty
+    fields are NULL. A header that differs from the schema, or a value that
+    its column's type cannot hold, is an error when the rows are read.
     """
-    return spark.read.csv(path, header=True, schema=STORE_METRICS_SCHEMA, enforceSchema=True,
-                          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    rows = spark.read.csv(path, header=True, schema=schema, enforceSchema=False, mode="FAILFAST", multiLine=True,
+                          escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    return rows.select(*[F.nullif(F.col(f.name), F.lit("")).alias(f.name) if isinstance(f.dataType, T.StringType)
+                         else F.col(f.name) for f in schema.fields])
+
+
+def read_store_metrics_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The metric sheet exported as CSV; measures stay text for `ops_metrics_load` to parse."""
+    return read_csv_sheet(spark, path, STORE_METRICS_SCHEMA)
 
 
 def read_workdays_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The workday calendar exported as CSV with a header row."""
-    return spark.read.csv(path, header=True, schema=WORKDAYS_SCHEMA, enforceSchema=True)
+    """The workday calendar exported as CSV."""
+    return read_csv_sheet(spark, path, WORKDAYS_SCHEMA)
 
 
 def read_active_stores_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The open-store calendar exported as CSV with a header row."""
-    return spark.read.csv(path, header=True, schema=ACTIVE_STORES_SCHEMA, enforceSchema=True)
+    """The open-store calendar exported as CSV."""
+    return read_csv_sheet(spark, path, ACTIVE_STORES_SCHEMA)
+
+
+def read_ledger_export(spark: SparkSession, path: str) -> DataFrame:
+    """The ledger table as the database exports it to Parquet. Amounts that are no finite number are NULL."""
+    rows = _conform(spark.read.parquet(path), LEDGER_SCHEMA)
+    finite = F.col("value").between(-sys.float_info.max, sys.float_info.max)
+    return rows.withColumn("value", F.when(finite, F.col("value")))
 
 
 def cost_classes_from_cells(cells: DataFrame, account_header: str = "Account",

@@ -97,12 +97,15 @@ def decode_workbook(content: bytes) -> list[tuple]:
 
 def _decode_batches(batches):
     for files in batches:
-        rows = []
         for path, modified, content in zip(files["path"], files["modificationTime"],
                                            files["content"]):
-            for row, col, text, number in decode_workbook(bytes(content)):
-                rows.append((path, row, col, text, number, modified))
-        yield pd.DataFrame(rows, columns=[f.name for f in CELL_SCHEMA.fields])
+            try:
+                cells = decode_workbook(bytes(content))
+            except Exception as err:
+                raise ValueError(f"cannot read workbook {path}: {err}") from err
+            yield pd.DataFrame([(path, row, col, text, number, modified)
+                                for row, col, text, number in cells],
+                               columns=[f.name for f in CELL_SCHEMA.fields])
 
 
 def read_workbook_cells(spark: SparkSession, folder: str, pattern: str = "*.xlsx",
