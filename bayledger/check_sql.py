@@ -3,7 +3,7 @@ tables. Tests run these next to the Spark jobs and compare the results."""
 
 from __future__ import annotations
 
-from .operators import (cost_classes, forecast, kpis, mart, ops, quality, scope, statements,
+from .operators import (companies, cost_classes, forecast, kpis, mart, ops, quality, scope, statements,
                         stores, totals)
 from .plans import ledger_merge, mart_history
 from .sources import ledger, metrics, workbooks
@@ -14,6 +14,9 @@ def check_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL over views named as the input tables."""
     return {
         "balance_check": quality.BALANCE_CHECK_SQL,
+        "unreported_accounts": quality.UNREPORTED_ACCOUNTS_SQL,
+        "company_scorecard": companies.COMPANY_SCORECARD_SQL,
+        "cars_forecast_backtest": forecast.CARS_FORECAST_BACKTEST_SQL,
         "late_postings": quality.LATE_POSTINGS_SQL,
         "ops_metrics_quarantine": metrics.OPS_METRICS_QUARANTINE_SQL,
         "workbook_quarantine": workbooks.WORKBOOK_QUARANTINE_SQL,

@@ -88,3 +88,27 @@ SELECT location, month, count(*) AS postings,
             AS DECIMAL(18,2)) AS late_value,
        max(loaded_at) AS last_loaded_at
 FROM l GROUP BY location, month"""
+
+
+# Account ranges of the statements' subtotals. The bounds themselves are outside.
+REPORTED_RANGES = [(1000, 1199), (1200, 1426), (1500, 1690), (1700, 1981), (2002, 2099), (2100, 2200), (2201, 2798),
+                   (2900, 2998), (3000, 3998), (4000, 4999), (5000, 5998), (6000, 8990), (9000, 9199), (9200, 9980)]
+_REPORTED = " OR ".join(f"(account_num > {low} AND account_num < {high})" for low, high in REPORTED_RANGES)
+
+
+def unreported_accounts(ledger: DataFrame) -> DataFrame:
+    """Accounts with amounts that no statement subtotal includes, and how much they hold.
+
+    That is an account outside all ranges, on a bound of one, or without a number.
+    """
+    rows = ledger.filter(f"NOT coalesce({_REPORTED}, false) AND value IS NOT NULL")
+    return rows.groupBy("account_num", "account").agg(
+        F.count(F.lit(1)).alias("postings"), F.sum("value").cast("decimal(18,2)").alias("value"),
+        F.min("monthdt").alias("first_month"), F.max("monthdt").alias("last_month"))
+
+
+# Accounts outside the subtotals, for checking `unreported_accounts` in DuckDB.
+UNREPORTED_ACCOUNTS_SQL = f"""
+SELECT account_num, account, count(*) AS postings, CAST(sum(CAST(value AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS value,
+       CAST(date_trunc('month', min(monthdt)) AS DATE) AS first_month, CAST(date_trunc('month', max(monthdt)) AS DATE) AS last_month
+FROM ledger WHERE isfinite(value) AND ({_REPORTED}) IS NOT TRUE GROUP BY ALL"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cost_classes as cc
-from ..operators import (display, forecast, kpis, mart, ops, quality, scope, statements, stores,
+from ..operators import (companies, display, forecast, kpis, mart, ops, quality, scope, statements, stores,
                          totals, trends)
 from ..operators.scope import Scope
 from ..sources import metrics, workbooks
@@ -167,6 +167,13 @@ def kpi_scorecard_by_location(spark: SparkSession, folder: str,
                                           inp.calendar, inp.resolve(sel))
 
 
+def company_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """The scorecard of every operating company over its own stores."""
+    inp = Inputs(spark, folder)
+    return companies.company_scorecard(inp.ledger, inp.cost_classes, inp.metrics_long, inp.calendar,
+                                       companies.company_stores(inp.tables.workbook_cells), inp.resolve())
+
+
 def pl_by_location(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly profit-and-loss statement per store."""
     inp = Inputs(spark, folder)
@@ -323,11 +330,19 @@ def actuals_with_forecast(spark: SparkSession, folder: str, sel: Scope | None =
     return forecast.actuals_with_forecast(_fleet_monthly_cars(spark, folder, sel))
 
 
+def _store_monthly_cars(spark, folder) -> DataFrame:
+    rows = Inputs(spark, folder).metrics_long.filter("metric = 'cars'")
+    return rows.groupBy("location_id", "month").agg(F.sum("value").cast("double").alias("y"))
+
+
 def store_cars_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Three-month linear cars forecast per store, all stores in one job."""
-    rows = Inputs(spark, folder).metrics_long.filter("metric = 'cars'")
-    per_store = rows.groupBy("location_id", "month").agg(F.sum("value").cast("double").alias("y"))
-    return forecast.store_cars_forecast(per_store)
+    return forecast.store_cars_forecast(_store_monthly_cars(spark, folder))
+
+
+def cars_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each store's three-month cars forecast would have missed in the past."""
+    return forecast.cars_forecast_backtest(_store_monthly_cars(spark, folder))
 
 
 def store_month_mart(spark: SparkSession, folder: str) -> DataFrame:
@@ -387,6 +402,11 @@ def balance_check(spark: SparkSession, folder: str) -> DataFrame:
     return quality.balance_check(Inputs(spark, folder).ledger)
 
 
+def unreported_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts whose postings no statement subtotal includes."""
+    return quality.unreported_accounts(Inputs(spark, folder).ledger)
+
+
 def late_postings(spark: SparkSession, folder: str) -> DataFrame:
     """Per location and month: postings loaded more than a month after their month."""
     t = Tables(spark, folder)
