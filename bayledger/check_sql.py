@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from .operators import (companies, cost_classes, forecast, kpis, mart, ops, quality, scope, statements,
                         stores, totals)
-from .plans import ledger_merge, mart_history
+from .plans import ledger_merge, mart_history, month_end
 from .sources import ledger, metrics, workbooks
 from .streaming import ledger_totals_stream, workbook_stream
 
@@ -57,6 +57,7 @@ def check_sql() -> dict[str, str]:
         "fleet_mom_tiles": kpis.FLEET_MOM_TILES_SQL,
         "scorecard_formatted": kpis.SCORECARD_FORMATTED_SQL,
         "store_month_mart": mart.STORE_MONTH_MART_SQL,
+        "month_end_close": month_end.MONTH_END_CLOSE_SQL,
         "store_month_mart_history": mart_history.STORE_MONTH_MART_HISTORY_SQL,
         "workbook_pl_statements": statements.WORKBOOK_PL_STATEMENTS_SQL,
         "workbook_pl_consolidated": statements.WORKBOOK_PL_CONSOLIDATED_SQL,

@@ -12,7 +12,7 @@ ledger written by `write_typed_ledger`).
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,21 +47,16 @@ class Scope:
 class ResolvedScope:
     """A selection with literal window bounds.
 
-    `selectable` lists every ledger location left after the pseudo filter
-    (None stands for the NULL location); it is one entry per store, so it is
-    kept as a literal set and metric rows are matched against it without
-    another pass over the ledger.
+    `stores` is the table of ledger locations left after the pseudo filter,
+    against which other tables are matched when no locations are chosen. It is
+    read by the report itself and never listed in the driver.
     """
 
     locations: tuple | None
     start: dt.date
     end: dt.date
     excluded: tuple
-    selectable: tuple = ()
-
-    @property
-    def selected(self) -> tuple:
-        return self.locations if self.locations is not None else self.selectable
+    stores: DataFrame | None = field(default=None, compare=False)
 
     @property
     def end_month(self) -> dt.date:
@@ -114,29 +109,22 @@ def _floor_month(d: dt.date) -> dt.date:
 
 
 def resolve(ledger: DataFrame, scope: Scope | None = None) -> ResolvedScope:
-    """Fix the window to literal dates and list the selectable locations.
+    """Fix the window to literal dates.
 
-    One aggregate over the ledger's month and location columns gives the
-    latest month and the distinct locations (one per store); both are
-    merged per partition before the final step. A selection that names its
-    stores and both months needs no ledger read at all.
+    Only the month column is read for it, reduced per partition first. A
+    selection that names both months needs no ledger read at all.
     """
     scope = scope or Scope()
-    if scope.locations is not None and scope.start is not None and scope.end is not None:
-        # Fully specified: nothing to read from the ledger.
-        return ResolvedScope(scope.locations, scope.start, _floor_month(scope.end),
-                             scope.excluded, ())
     rows = filter_pseudo_locations(ledger, scope.excluded)
-    row = rows.agg(F.max("monthdt").alias("end_month"),
-                   F.collect_set("location").alias("locs"),
-                   F.max(F.col("location").isNull()).alias("has_null")).first()
-    if row is None or row["end_month"] is None:
-        raise ValueError("the ledger has no rows outside pseudo-locations; no report window")
-    end = scope.end if scope.end is not None else row["end_month"]
-    start = scope.start if scope.start is not None else _add_months(
-        _floor_month(row["end_month"]), -(DEFAULT_WINDOW_MONTHS - 1))
-    selectable = tuple(sorted(row["locs"])) + ((None,) if row["has_null"] else ())
-    return ResolvedScope(scope.locations, start, _floor_month(end), scope.excluded, selectable)
+    stores = None if scope.locations is not None else rows.select("location").filter(F.col("location").isNotNull()).distinct()
+    start, end = scope.start, scope.end
+    if start is None or end is None:
+        last = rows.agg(F.max("monthdt")).first()[0]
+        if last is None:
+            raise ValueError("the ledger has no rows outside pseudo-locations; no report window")
+        end = last if end is None else end
+        start = _add_months(_floor_month(last), -(DEFAULT_WINDOW_MONTHS - 1)) if start is None else start
+    return ResolvedScope(scope.locations, start, _floor_month(end), scope.excluded, stores)
 
 
 def _add_months(d: dt.date, n: int) -> dt.date:
@@ -194,8 +182,10 @@ def keep_scoped_labels(df: DataFrame, label_col: str, rs: ResolvedScope) -> Data
 
     A store that the store list lacks has no label and never counts, also when
     ledger rows without a location are selected."""
-    return df.filter(F.col(label_col).isin([x for x in rs.selected if x is not None]))
-
+    if rs.locations is not None:
+        return df.filter(F.col(label_col).isin([x for x in rs.locations if x is not None]))
+    stores = rs.stores.select(F.col("location").alias("_store"))
+    return df.join(stores, F.col(label_col) == F.col("_store"), "left_semi")
 
 
 # Default window over the typed ledger, for checking `default_window` in DuckDB.
