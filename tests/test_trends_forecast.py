@@ -172,7 +172,8 @@ def test_store_change_reads_the_month_before_a_one_month_scope(spark):
                                  "location string, month date, cars double, emp_hours double, pmix double, "
                                  "big5 double, bay_time double")
     calendar = spark.createDataFrame([(month(i), 20) for i in (0, 1)], "month date, workdays int")
-    scope = ResolvedScope(None, month(1), month(1), (), ("1 - A",))
+    listed = spark.createDataFrame([("1 - A",)], "location string")
+    scope = ResolvedScope(None, month(1), month(1), (), listed)
     change = stores.store_mom_change(stores.store_mom_values(ledger, wide, calendar, scope), scope)
     found = {r["metric"]: (r["previous"], r["current"]) for r in change.collect()}
     assert found["aro"] == (20.0, 33.0)
