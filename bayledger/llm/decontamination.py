@@ -113,9 +113,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_matches: int = 11)
     short = items.select(F.size("words").alias("n")).where(F.col("n") < SPAN).distinct().collect()
     parts = saved(stretches(docs, bit_filter(items.select(F.explode("seeds").alias("value"))), [*MASKS, *("1" * n for n, in short)]))
     pairs = lambda df: df.select(F.explode(F.arrays_zip("seeds", "places")).alias("hit"), "*")
-    tests = pairs(items).select("item_id", F.col("hit.seeds").alias("seed"), F.col("hit.places").alias("there"))
+    tests = pairs(items).select("item_id", F.col("hit.seeds").alias("seed"), F.col("hit.places").alias("there"), F.size("words").alias("length"))
     shifts = (pairs(parts).select("doc_id", "start", F.col("hit.seeds").alias("seed"), F.col("hit.places").alias("here"))
-              .join(tests, "seed").select("doc_id", "start", "item_id", (F.col("here") - F.col("there")).alias("shift")).distinct())
+              .join(tests, "seed").select("doc_id", "start", "item_id", "length", (F.col("here") - F.col("there")).alias("shift")).distinct())
     schema = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("matches", pa.int32()), ("start", pa.int32()), ("end", pa.int32())])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,17 +123,19 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_matches: int = 11)
             rows = []
             for x in batch.to_pylist():
                 here, test, shift = np.array(x["words"]), np.array(x["item"]), x["shift"]
-                a, b = max(0, shift), min(len(here), shift + len(test))
-                same = here[a:b] == test[a - shift:b - shift]
-                width = min(WINDOW, len(test))
-                if b - a >= width:
+                a, width = max(0, shift), min(WINDOW, len(test))
+                same = here == test[a - shift:a - shift + len(here)]
+                if len(here) >= width:
                     sums = np.r_[0, np.cumsum(same)]
                     matches = int((sums[width:] - sums[:-width]).max())
                     if matches >= (least_matches if width >= SPAN else width):
-                        rows.append((x["doc_id"], x["item_id"], matches, x["start"] + a, x["start"] + b))
+                        rows.append((x["doc_id"], x["item_id"], matches, x["start"] + a, x["start"] + a + len(here)))
             yield row_batch(rows, schema)
 
+    # Only the words in line with the item go on: a repetitive stretch is in line with it in many ways.
+    aligned = F.slice("words", F.greatest("shift", F.lit(0)) + 1, F.col("length") + F.least("shift", F.lit(0)))
     found = (shifts.join(parts.select("doc_id", "start", "words"), ["doc_id", "start"])
+             .select("doc_id", "start", "shift", "item_id", aligned.alias("words"))
              .join(items.select("item_id", F.col("words").alias("item")), "item_id")
              .select("doc_id", "start", "shift", "words", "item_id", "item")
              .mapInArrow(compare, "doc_id long, item_id long, matches int, start int, end int"))

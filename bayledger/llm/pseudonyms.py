@@ -7,6 +7,8 @@ different, and nobody without the key can go back.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from bayledger.llm.common import read_table
@@ -148,6 +150,12 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
                              "text": F.when(candidate, changed).otherwise(F.col("text"))})
 
 
-def private_data(spark: SparkSession, folder: str, key: str = "corpus pseudonyms") -> DataFrame:
-    """Every document's text with its personal data replaced, and the number of replacements."""
+def private_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text with its personal data replaced, and the number of replacements.
+
+    The secret key is the session's setting `spark.bayledger.pseudonyms.key`.
+    Without it, a random key is drawn and forgotten: equal values are linked
+    within the run, but not with other runs.
+    """
+    key = spark.conf.get("spark.bayledger.pseudonyms.key", None) or secrets.token_hex(16)
     return pseudonymise(read_table(spark, folder, "documents"), key).select("doc_id", "text", "n_replaced")

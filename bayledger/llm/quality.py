@@ -7,7 +7,7 @@ weighted sum of the encodings gives the document's score.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,8 @@ from bayledger.llm.common import read_table
 from bayledger.llm.labelled import held_out, labelled_sample
 
 PASSAGE = 400
+#: Bytes of text encoded at a time.
+BLOCK = 2500 * PASSAGE
 #: Characters that form a class of their own; then digits, capitals, small letters, other ASCII and other bytes.
 SINGLE = b" \n.,!?|#$%&*"
 KINDS = len(SINGLE) + 5
@@ -64,8 +66,10 @@ class AttentionModel:
         v = {"h": np.tanh(x @ p["encode"] + p["encode0"]), "doc": np.repeat(np.arange(len(starts)), sizes)}
         v["t"], v["g"] = np.tanh(v["h"] @ p["tanh"]), sigmoid(v["h"] @ p["gate"])
         e = (v["t"] * v["g"]) @ p["weigh"]
-        e = np.exp(e - np.maximum.reduceat(e, starts)[v["doc"]])
-        v["a"] = e / np.add.reduceat(e, starts)[v["doc"]]
+        most = np.maximum.reduceat(e, starts)
+        e = np.exp(e - most[v["doc"]])
+        total = np.add.reduceat(e, starts)
+        v["a"], v["mass"] = e / total[v["doc"]], most + np.log(total)
         v["z"] = np.add.reduceat(v["h"] * v["a"][:, None], starts)
         v["score"] = sigmoid(v["z"] @ p["out"] + p["out0"])
         return v
@@ -97,9 +101,29 @@ class AttentionModel:
                 self.p[k] = (self.p[k] - rate * first[k] / (1 - 0.9 ** step) / (np.sqrt(second[k] / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
         return self
 
-    def scores(self, texts: list[bytes]) -> np.ndarray:
-        bags = [passages(t) for t in texts]
-        return self.forward(np.concatenate(bags), np.cumsum([0] + [len(b) for b in bags[:-1]]))["score"]
+    def scores(self, texts: Iterable[bytes]) -> np.ndarray:
+        """Of whole texts, in blocks of BLOCK bytes: a long text's blocks are weighed by the attention that each of them draws."""
+        z, mass, held, size = [], [], [], 0
+
+        def add() -> None:
+            v = self.forward(np.concatenate([bag for _, bag in held]), np.cumsum([0] + [len(bag) for _, bag in held[:-1]]))
+            for (i, _), part, weight in zip(held, v["z"], v["mass"]):
+                total = np.logaddexp(mass[i], weight)
+                z[i], mass[i] = z[i] * np.exp(mass[i] - total) + part * np.exp(weight - total), total
+
+        for i, text in enumerate(texts):
+            z.append(np.zeros(len(self.p["out"])))
+            mass.append(-np.inf)
+            for start in range(0, max(1, len(text)), BLOCK):
+                block = text[start:start + BLOCK + 1]  # the last byte only follows another
+                if held and size + len(block) > BLOCK:
+                    add()
+                    held, size = [], 0
+                held.append((i, passages(block)[:BLOCK // PASSAGE]))
+                size += len(block)
+        if held:
+            add()
+        return sigmoid(np.array(z).reshape(-1, len(self.p["out"])) @ self.p["out"] + self.p["out0"])
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, folds: int = 5, fold: int = 0, threshold: float = 0.3,
@@ -128,12 +152,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, folds: int = 5, fold: int
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for start in range(0, len(batch), 64):
-                texts = [t.as_py() or b"" for t in batch.column(2)[start:start + 64]]
-                p = np.clip(model.scores(texts).astype(float), 1e-9, 1 - 1e-9)
-                found.append(sigmoid(np.log(p / (1 - p)) + shift))
-            s = np.concatenate(found) if found else np.empty(0)
+            p = np.clip(model.scores(t.as_py() or b"" for t in batch.column(2)), 1e-9, 1 - 1e-9)
+            s = sigmoid(np.log(p / (1 - p)) + shift)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(s), pa.array((s >= threshold).astype(np.int32))], schema=schema)
 
     return scored.mapInArrow(score, "doc_id long, held_out boolean, score double, predicted int")

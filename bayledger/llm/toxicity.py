@@ -20,7 +20,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from bayledger.llm.common import read_table
 from bayledger.llm.labelled import held_out, labelled_sample
 
-DICTIONARY_BYTES = 8192
+DICTIONARY_BYTES = 16384
+#: Windows of ordinary texts, chosen at random, that train a dictionary.
+ORDINARY_WINDOWS = 100_000
 #: Bytes saved at which a window counts.
 THRESHOLDS = (2, 3, 4, 5, 6, 8)
 #: What surrounds the word of a window. zstandard looks for no match in the first and last bytes of its input and
@@ -28,7 +30,7 @@ THRESHOLDS = (2, 3, 4, 5, 6, 8)
 BEFORE, AFTER = b"\n ", b" " + b"|" * 12
 #: Toxic passages start with so many bytes that are so many times more common in toxic texts.
 STEMS = range(5, 9)
-TIMES = 12
+TIMES = 30
 RIDGE = 0.001
 
 
@@ -61,7 +63,7 @@ class Distance:
         passages = list(dict.fromkeys(w for t in toxic for w in windows(t) if common.intersection(stems(w))))
         usual = [w for t in ordinary for w in windows(t)]
         random.Random(1).shuffle(usual)
-        self.parts = [dictionary(x).as_bytes() for x in (passages or [w for t in toxic for w in windows(t)], usual[:100_000])]
+        self.parts = [dictionary(x).as_bytes() for x in (passages or [w for t in toxic for w in windows(t)], usual[:ORDINARY_WINDOWS])]
         self.open()
 
     def open(self) -> None:

@@ -1,7 +1,7 @@
 """Web pages in WARC archives: writing, and reading back with verified record boundaries.
 
 Archives are written and read by Spark's text source, so they may lie in any
-store that Spark reaches. A record starts with the line `WARC/1.1`, but a
+store that Spark reaches. A record starts with a line such as `WARC/1.1`, but a
 payload may hold that line too. The reader therefore takes every such line as a
 candidate, computes where its record would end, and keeps only candidates that
 a chain of such ends reaches from the start of the file.
@@ -81,22 +81,22 @@ def parsed(records: DataFrame) -> DataFrame:
         "payload_digest": F.sha2("body", 256)}).drop("body")
 
 
-def candidates(spark: SparkSession, folder: str, payload: bool = False) -> DataFrame:
+def candidates(spark: SparkSession, folder: str, magic: str = MAGIC, payload: bool = False) -> DataFrame:
     """(file, at, next, ...) for every line in the archives that may start a record.
 
     `at` and `next` are the places, in the uncompressed file, of the line and
     of the record that would follow. With `payload`, `value` holds the bytes up
     to the next such line; without, only what they say if they are a whole record.
     """
-    chunks = spark.read.option("lineSep", MAGIC).text(folder).select(
+    chunks = spark.read.option("lineSep", magic).text(folder).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("part"),
         F.monotonically_increasing_id().alias("row"), F.col("value"), F.octet_length("value").alias("length"))
     found = chunks.withColumn("needs", record_bytes(F.col("value"))) if payload else parsed(chunks).drop("value")
     order = Window.partitionBy("file").orderBy("part", "row")
-    found = found.withColumns({"number": F.row_number().over(order), "end": F.sum(F.col("length") + len(MAGIC)).over(order)})
+    found = found.withColumns({"number": F.row_number().over(order), "end": F.sum(F.col("length") + len(magic)).over(order)})
     # The first chunk is what stands before the first such line: nothing, in a sound archive.
-    found = found.withColumn("at", F.col("end") - F.col("length") - 2 * len(MAGIC)).where("number > 1")
-    return found.withColumn("next", F.col("at") + len(MAGIC) + F.col("needs")).drop("part", "row", "number", "end")
+    found = found.withColumn("at", F.col("end") - F.col("length") - 2 * len(magic)).where("number > 1")
+    return found.withColumn("next", F.col("at") + len(magic) + F.col("needs")).drop("part", "row", "number", "end")
 
 
 def chained(found: DataFrame) -> DataFrame:
@@ -129,22 +129,24 @@ def chained(found: DataFrame) -> DataFrame:
     return runs.join(entered, ["file", "run"]).where("at >= entry").drop("run", "entry")
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+def read_archives(spark: SparkSession, folder: str, version: str = "1.1") -> DataFrame:
     """(record_id, record_type, refers_to, payload_bytes, payload_digest) of every record in the archives.
 
     Payload figures are those of what stands in the record; a revisit's are of
     nothing. Text before the first record, or a file whose chain breaks, gives
-    the records up to there. An empty folder of archives gives no rows.
+    the records up to there. An empty folder of archives gives no rows. Many
+    public archives are of `version` 1.0; files of other versions give no rows.
     """
+    magic = f"WARC/{version}\r\n"
     fields = ["record_type", "record_id", "refers_to", "payload_bytes", "payload_digest"]
-    records = chained(candidates(spark, folder))
+    records = chained(candidates(spark, folder, magic))
     cut = saved(records.where("not whole").select("file", "at", "next"))
     if not cut.isEmpty():
         # These payloads hold the magic line: their chunks are put together again.
-        pieces = candidates(spark, folder, payload=True).withColumnRenamed("at", "place").drop("next")
+        pieces = candidates(spark, folder, magic, payload=True).withColumnRenamed("at", "place").drop("next")
         pieces = (pieces.join(cut, "file").where("place >= at and place < next").groupBy("file", "at")
                   .agg(F.sort_array(F.collect_list(F.struct("place", "value"))).alias("pieces")))
-        value = F.array_join(F.transform("pieces", lambda x: x.value), MAGIC)
+        value = F.array_join(F.transform("pieces", lambda x: x.value), magic)
         records = records.where("whole").select(*fields).unionAll(parsed(pieces.select(value.alias("value"))).select(*fields))
     return records.select(*fields)
 

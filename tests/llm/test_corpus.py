@@ -1,5 +1,6 @@
 """Corpus operators against brute-force versions, exact round trips and odd rows. All texts are made up for the tests."""
 
+import gzip
 import hashlib
 import itertools
 import os
@@ -7,6 +8,7 @@ import random
 import re
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -151,6 +153,12 @@ def test_short_benchmark_items_are_found_only_whole(spark):
     assert sorted(tuple(r) for r in found.collect()) == [(n, n, n, 30, 30 + n) for n in range(5, 12)] + [(100 + n, n, n, 0, n) for n in range(5, 12)]
 
 
+def test_repetitive_texts_match_repetitive_benchmark_items(spark):
+    found = decontamination.contaminated(spark.createDataFrame([(1, "ha " * 20_000), (2, "ha " * 9 + "a b c d e f")], "doc_id long, text string"),
+                                         spark.createDataFrame([(5, "ha " * 20)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.matches) for r in found) == [(1, 5, 13)]
+
+
 def test_sources_reach_their_targets(spark, docs):
     many = spark.range(3000).selectExpr("id as doc_id", "repeat('w ', cast(id % 40 as int)) as text",
                                         "case when id % 3 = 0 then 'hot' when id % 50 = 1 then null else concat('s', id % 5) end as source")
@@ -185,6 +193,17 @@ def test_payloads_with_record_lines_survive_archives(spark, tmp_path):
             assert tuple(found[i])[1:] == (len(payload), hashlib.sha256(payload).hexdigest(), "revisit" if first else "response", first)
 
 
+def test_archives_of_the_older_version_are_read(spark, tmp_path):
+    # Made-up records; the first payload holds a line that starts no record.
+    payloads = [b"one WARC/1.0\r\n two", b"", "é".encode() * 90]
+    records = [b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:%d>\r\nContent-Length: %d\r\n\r\nHTTP/1.1 200 OK\r\n\r\n%s\r\n\r\n"
+               % (i, len(p) + 19, p) for i, p in enumerate(payloads)]
+    (tmp_path / "old.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    found = rows_of(web_archive.read_archives(spark, str(tmp_path), version="1.0"), "record_id")
+    assert {k: (r.payload_bytes, r.payload_digest) for k, r in found.items()} == {
+        f"<urn:page:{i}>": (len(p), hashlib.sha256(p).hexdigest()) for i, p in enumerate(payloads)}
+
+
 def test_pages_without_id_keep_their_own_and_later_records(spark, tmp_path):
     pages = [(None, "u", "first"), (1, "u", "x" * 200), (None, "u", "x" * 200), (None, "u", "y" * 200), (None, "u", "y" * 200), (2, "u", "last")]
     found = web_archive.pages_through_archives(
@@ -245,6 +264,31 @@ def test_number_permutations_are_one_to_one(spark):
     assert codes.distinct().count() == 5000
 
 
+def test_pseudonyms_depend_on_the_configured_key(spark):
+    folder, setting = f"{os.environ['TEST_DATA_DIR']}/sf0.001", "spark.bayledger.pseudonyms.key"
+    texts = lambda: [r.text for r in pseudonyms.private_data(spark, folder).orderBy("doc_id").collect()]
+    try:
+        spark.conf.set(setting, "one")
+        first = texts()
+        assert first == texts()
+        spark.conf.set(setting, "two")
+        assert first != texts()
+    finally:
+        spark.conf.unset(setting)
+    assert texts() != texts()
+
+
+def test_long_texts_are_scored_block_by_block(monkeypatch):
+    model = quality.AttentionModel()
+    texts = [("Some words, 12 of them!\n" * n).encode() for n in (0, 1, 40, 3000)] + [b"x" * 801, b"y" * 800]
+    bags = [quality.passages(t) for t in texts]
+    whole = [float(model.forward(bag, np.array([0]))["score"][0]) for bag in bags]
+    for block in (2, 5, 2500):
+        monkeypatch.setattr(quality, "BLOCK", block * quality.PASSAGE)
+        assert model.scores(texts) == pytest.approx(whole, abs=1e-5)
+    assert len(model.scores([])) == 0
+
+
 @pytest.mark.parametrize(("score", "label", "least"), [(toxicity.toxicity_scores, "toxic", 0.7), (quality.quality_scores, "quality", 0.9)])
 def test_classifiers_rank_held_out_documents(spark, score, label, least):
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
