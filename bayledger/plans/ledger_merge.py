@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
 from ..sources import workbooks
-from ..sources.tables import write_month_partitions
+from ..sources.month_tables import publish_months
 
 MERGED_COLUMNS = ["location", "monthdt", "account", "account_num", "value", "controllable",
                   "source"]
@@ -75,15 +75,15 @@ def ledger_month_replace(ledger: DataFrame, new_rows: DataFrame) -> DataFrame:
 
 
 def replace_months_in_table(merged: DataFrame, new_rows: DataFrame, table_path: str) -> None:
-    """Write the merged rows of the months the new rows touch into a
-    month-partitioned ledger table, replacing exactly those partitions.
+    """Publish the merged rows of the months the new rows touch in a ledger
+    table of `sources.month_tables`.
 
-    Each month partition is swapped by the job commit, so readers see the old
-    or the new month, never a mix; rerunning with the same files rewrites the
-    same partitions with the same rows.
+    All these months change at once: readers see the ledger before or after the
+    upsert, never a mix, also when a run stops half-way. Running again with the
+    same files leaves the same rows.
     """
     months = new_rows.select("monthdt").distinct()
-    write_month_partitions(merged.join(months, "monthdt", "left_semi"), table_path)
+    publish_months(merged.join(months, "monthdt", "left_semi"), table_path)
 
 
 def _ledger_month_replace_sql() -> str:

@@ -1,12 +1,14 @@
 """Writers: month-partitioned tables, quarantines and idempotent reruns."""
 
 import tempfile
+from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from bayledger.operators import cost_classes as cc
 from bayledger.plans import ledger_merge, publish
-from bayledger.sources import ledger, metrics, workbooks
+from bayledger.sources import ledger, metrics, month_tables, workbooks
 from bayledger.sources.tables import read_table
 
 from .conftest import folder
@@ -73,26 +75,52 @@ def test_ingest_rerun_leaves_same_table(spark):
     assert spark.read.parquet(out).count() == first == rows.count()
 
 
-def test_month_replace_rerun_changes_nothing(spark):
+def test_month_replace_changes_all_months_at_once(spark, monkeypatch):
     src = folder("sf0.001")
     t = {n: read_table(spark, src, n) for n in
          ("ledger", "workbook_cells", "account_overrides", "cost_classes")}
-    base = ledger.typed_ledger(t["ledger"], ("source_file",))
+    base = ledger.typed_ledger(t["ledger"], ("source_file",)).withColumnRenamed("source_file", "source")
     table = fresh_dir() + "/ledger"
-    base.withColumnRenamed("source_file", "source").repartition("monthdt").write \
-        .partitionBy("monthdt").parquet(table)
+    month_tables.publish_months(base, table)
     new_rows = ledger_merge.ingested_rows(t["workbook_cells"], t["account_overrides"], t["cost_classes"])
+    content = lambda df: sorted(map(str, df.select(ledger_merge.MERGED_COLUMNS).collect()))
+    before = content(month_tables.read_months(spark, table))
+    assert before == content(base)
 
     def apply():
-        current = spark.read.parquet(table).withColumnRenamed("source", "source_file")
-        merged = ledger_merge.ledger_month_replace(current, new_rows).checkpoint(eager=True)
+        current = month_tables.read_months(spark, table).withColumnRenamed("source", "source_file")
+        merged = ledger_merge.ledger_month_replace(current, new_rows)
         ledger_merge.replace_months_in_table(merged, new_rows, table)
-        return sorted(map(str, spark.read.parquet(table).collect()))
+        return content(month_tables.read_months(spark, table))
 
+    def stopped(rows, place, month, sort):
+        rows.limit(5).write.partitionBy(month).parquet(place)     # part of the rows arrive
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(month_tables, "write_month_partitions", stopped)
+        with pytest.raises(RuntimeError):
+            apply()
+    assert content(month_tables.read_months(spark, table)) == before
     once = apply()
+    assert once == content(ledger_merge.ledger_month_replace(base.withColumnRenamed("source", "source_file"), new_rows))
     assert apply() == once
 
 
+def test_published_months_without_date_or_rows(spark):
+    table, schema = fresh_dir() + "/table", "location string, monthdt date, account_num int"
+    assert month_tables.read_months(spark, table) is None
+    month_tables.publish_months(spark.createDataFrame([], schema), table)
+    assert month_tables.read_months(spark, table) is None
+    may, june = date(2024, 5, 1), date(2024, 6, 1)
+    month_tables.publish_months(spark.createDataFrame([("a", None, 1), ("b", may, 2), ("c", june, 3)], schema), table)
+    month_tables.publish_months(spark.createDataFrame([("d", None, 4), ("e", may, 5)], schema), table)
+    found = lambda **only: sorted((r.location, r.monthdt, r.account_num) for r in month_tables.read_months(spark, table, **only).collect())
+    assert found() == [("c", june, 3), ("d", None, 4), ("e", may, 5)]
+    assert found(only=[None]) == [("d", None, 4)]
+    assert month_tables.read_months(spark, table, only=[date(2020, 1, 1)]) is None
+
+
 def test_publish_workbook_statements(spark):
     counts = publish.publish_workbook_statements(spark, folder("sf0.001"), fresh_dir())
     assert set(counts) == {"workbook_pl_statements", "workbook_pl_consolidated",
