@@ -27,7 +27,7 @@ EDGE = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 def plain(word: bytes) -> bytes:
     """The word in lower case without punctuation around it."""
-    return word.decode("utf-8", "replace").lower().encode().strip(EDGE)
+    return (word.lower() if word.isascii() else word.decode("utf-8", "replace").lower().encode()).strip(EDGE)
 
 
 def seeds(words: np.ndarray, masks: Iterable[str]) -> list[np.ndarray]:
@@ -70,7 +70,7 @@ def stretches(docs: DataFrame, bits: np.ndarray, masks: list[str]) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(bits)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashed, bits = WordHashes(plain), shared.value
+        hashed, bits = WordHashes(plain, remember=500_000), shared.value
         empty = hashed[b""]
         for batch in batches:
             rows = []
