@@ -194,3 +194,23 @@ def test_mart_table_follows_its_inputs_and_survives_a_stop(spark, monkeypatch):
     after = mart_refresh.read_store_month_mart(spark, f"{run}/mart")
     assert rows(after, before.columns) == rows(full.filter(F.col("month") != month), before.columns)
     assert mart_refresh.refresh_store_month_mart(spark, f"{run}/v2", f"{run}/mart") == []
+
+
+def test_updated_totals_replace_old_ones_without_a_copy_in_the_driver(spark, monkeypatch):
+    table, plans = f"{fresh_dir()}/totals", []
+    publish = ledger_totals_stream.publish_months
+
+    def recorded(rows, *args):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        publish(rows, *args)
+
+    monkeypatch.setattr(ledger_totals_stream, "publish_months", recorded)
+    for rows in (["(null, 4000, 'Sales', 9, 1)", "('A', null, 'Sales', 5, 1)", "('B', 4000, 'Sales', 7, 1)"],
+                 ["(null, 4000, 'Sales', -2, 2)", "('A', null, 'Sales', 1, 3)"]):
+        batch = spark.sql(
+            f"SELECT location, DATE'2024-01-01' AS month, account_num, account, CAST(value AS DECIMAL(18,2)) AS value, CAST(postings AS BIGINT) AS postings,"
+            f" TIMESTAMP_NTZ'2024-02-01' AS last_loaded_at FROM VALUES {', '.join(rows)} AS t(location, account_num, account, value, postings)")
+        ledger_totals_stream._upsert(spark, batch, table)
+    found = {(r.location, r.account_num, int(r.value), r.postings) for r in ledger_totals_stream.read_totals(spark, table).collect()}
+    assert found == {(None, 4000, -2, 2), ("A", None, 1, 3), ("B", 4000, 7, 1)}
+    assert not any("Broadcast" in plan for plan in plans)
