@@ -4,32 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from bayledger.llm.common import release, saved
+from bayledger.llm.common import saved
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """(node, component) for every node in links (a, b); the component is its smallest node.
+    """(node, component) for the nodes in links (a, b) but the smallest of each component, which names it.
 
-    Links are redirected to the smallest neighbour, first from larger nodes and
-    then from smaller ones, until only stars are left. Neighbours are reduced
-    to their minimum and joined back, never gathered, so a node may have any
-    number of links.
+    Each node and its smaller neighbours are linked to the smallest of them,
+    and that link then goes one step further down, until only stars are left.
+    Neighbours are reduced to their minimum and joined back, never gathered,
+    so a node may have any number of links.
     """
-    edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v").distinct()
-    before = None
+    edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v")
     while True:
-        both = edges.unionAll(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = saved(both.groupBy("u").agg(F.least("u", F.min("v")).alias("m")))
-        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v")
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = (large.join(least, "u").select(F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(
-            F.col("v").alias("u"), F.col("m").alias("v")))).alias("e")).select("e.*").where("u <> v").distinct())
-        edges = saved(small)
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v") % 1_000_000_007), F.count_distinct("v")).first()
-        if now == before:
-            break
-        before = now
-        del least, large, small, both
-        release(links.sparkSession)
-    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionAll(
-        edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
+        # Stored apart, so that adaptive execution can split the joins where a node has very many links.
+        least = saved(edges.groupBy("u").agg(F.min("v").alias("m")))
+        nearer = edges.join(least, "u").select(F.expr("if(v = m, u, v)").alias("u"), F.col("m").alias("v"), F.expr("v <> m").alias("open"))
+        further = least.select(F.col("u").alias("v"), F.col("m").alias("next"))
+        edges = saved(nearer.join(further, "v", "left").groupBy("u", F.coalesce("next", "v").alias("v"))
+                      .agg(F.max(F.col("open") | F.col("next").isNotNull()).alias("open")))
+        if not edges.agg(F.max("open")).first()[0]:
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))

@@ -137,57 +137,52 @@ def likely(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
 def fragment_overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """(a, b, n1, n2, overlap) for pairs (a, b): shingles in common, counted in each fragment of their order and summed."""
-    def side(name: str, size: str, part: str) -> DataFrame:
-        cut = F.transform(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1)), lambda f: F.filter(
-            "shingles", lambda x: F.shiftrightunsigned(x, 61) == f))
-        return sets.join(pairs.select(F.col(name).alias("doc_id")).distinct(), "doc_id").select(
-            F.col("doc_id").alias(name), F.col("n").alias(size), F.posexplode(cut).alias("fragment", part))
-
-    partial = (pairs.join(side("a", "n1", "one"), "a").join(side("b", "n2", "other"), ["b", "fragment"])
-               .select("a", "b", "n1", "n2", F.size(F.array_intersect("one", "other")).alias("part")))
+    cut = F.transform(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1)), lambda f: F.filter(
+        "shingles", lambda x: F.shiftrightunsigned(x, 61) == f))
+    one = pairs.join(sets.withColumnsRenamed({"doc_id": "a", "n": "n1"}), "a").select("a", "b", "n1", F.posexplode(cut).alias("fragment", "one"))
+    other = (sets.join(pairs.select(F.col("b").alias("doc_id")).distinct(), "doc_id")
+             .select(F.col("doc_id").alias("b"), F.col("n").alias("n2"), F.posexplode(cut).alias("fragment", "other")))
+    partial = one.join(other, ["b", "fragment"]).select("a", "b", "n1", "n2", F.size(F.array_intersect("one", "other")).alias("part"))
     return partial.groupBy("a", "b", "n1", "n2").agg(F.sum("part").alias("overlap"))
 
 
 def linked_components(docs: DataFrame, sizes: DataFrame, words: int, percent: int) -> DataFrame | None:
-    """(doc_id, component) of those documents of `sizes` (doc_id, n) that are similar enough to another; None without any."""
+    """(doc_id, component) of those documents of `sizes` (doc_id, n) that are similar enough to one with a smaller doc_id,
+    by any number of steps; None without any."""
     needed = F.ceil(F.col("n") * percent / 100)
-    active = saved(sizes.join(shared_counts(docs, words), "doc_id").where(F.col("shared") >= needed).select("doc_id", "n"))
-    rows = saved(shingle_rows(likely(docs, active).join(active.select("doc_id"), "doc_id"), words))
-    tokens = rows.select("doc_id", F.explode("shingles").alias("shingle"))
+    active = saved(sizes.join(shared_counts(docs, words), "doc_id").where(F.col("shared") >= needed).select("doc_id"))
+    rows = saved(shingle_rows(likely(docs, active).join(active, "doc_id"), words))
+    tokens = rows.select("doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     # Stored apart, so that adaptive execution can split the join where a shingle is very common.
     frequent = saved(tokens.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1"))
-    ordered = saved(tokens.join(frequent, "shingle").groupBy("doc_id").agg(F.transform(
+    ordered = saved(tokens.join(frequent, "shingle").groupBy("doc_id", "n").agg(F.transform(
         F.sort_array(F.collect_list(F.struct("df", "shingle"))), lambda x: x["shingle"]).alias("order"))
-                    .join(active, "doc_id").withColumn("m", F.size("order")).where(F.col("m") >= needed))
+                    .withColumn("m", F.size("order")).where(F.col("m") >= needed))
     # Of the shingles in common, the rarest stands early enough in both documents' orders.
-    prefix = (ordered.select("doc_id", "n", "m", F.posexplode(F.slice("order", F.lit(1), (F.col("m") - needed + 1).cast("int"))).alias("at", "shingle"))
-              .select("doc_id", "n", "m", (F.col("m") - F.col("at")).alias("left"), "shingle"))
-    together = saved(prefix.groupBy("shingle").agg(F.count("*").alias("k")).where("k > 1").select("shingle"))
-    prefix = saved(prefix.join(together, "shingle"))
+    labelled = (ordered.select("doc_id", "n", "m", F.posexplode(F.slice("order", F.lit(1), (F.col("m") - needed + 1).cast("int"))).alias("at", "shingle"))
+                .select("shingle", "doc_id", "n", "m", (F.col("m") - F.col("at")).alias("left"), F.col("doc_id").alias("component")))
     segments = ordered.select("doc_id", "n", F.col("order").alias("shingles"))
+
     def may_pass(n1: Column, left1: Column, n2: Column, left2: Column) -> Column:
         """At its first shingle in common, a pair has at most what is left of either order in common."""
         most = F.least(left1, left2)
         return most * 100 >= (n1 + n2 - most) * percent
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        found = fragment_overlaps(pairs.select("a", "b"), segments)
-        return saved(found.where(F.col("overlap") * 100 >= (F.col("n1") + F.col("n2") - F.col("overlap")) * percent).select("a", "b"))
-
-    links, components, turn, paying, total = None, None, 0, True, prefix.count()
-    labelled = prefix.withColumn("component", F.col("doc_id"))
+    components, turn, paying, total = None, 0, True, 0
     while True:
         # The hub of a rare shingle has the fewest shingles of its own; later rounds take another by chance.
         rank = (F.col("n") - F.col("m") if turn == 0 else F.xxhash64(F.lit(turn), "doc_id"))
         lists = saved(labelled.groupBy("shingle").agg(
             F.count("*").alias("k"), F.min("component").alias("low"), F.max("component").alias("high"),
             F.min_by(F.struct("doc_id", "n", "left", "component"), F.struct(rank, "doc_id")).alias("hub")).where("low <> high"))
-        open_lists = labelled.join(lists, "shingle")
+        # Documents that share a shingle and are all connected stay so: only the other lists go on.
+        open_lists = saved(labelled.join(lists.select("shingle", "k", "hub"), "shingle"))
         apart = open_lists.where("component <> hub.component")
-        work = apart.agg(F.sum("k"), F.count("*")).first()
-        if not work[1]:
+        size, comparisons = open_lists.agg(F.count("*"), F.sum(F.when(F.expr("component <> hub.component"), F.col("k")))).first()
+        if not size:
             break
-        last = not paying or work[0] <= PAIRS_EACH * total
+        total = total or size
+        last = not paying or comparisons <= PAIRS_EACH * total
         if last:
             other = open_lists.select("shingle", *[F.col(x).alias(x + "2") for x in ("doc_id", "n", "left", "component")])
             pairs = apart.select("shingle", "doc_id", "n", "left", "component").join(other, "shingle").where(
@@ -197,18 +192,21 @@ def linked_components(docs: DataFrame, sizes: DataFrame, words: int, percent: in
             pairs = apart.where(may_pass(F.col("n"), F.col("left"), F.col("hub.n"), F.col("hub.left"))).select(
                 F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b"))
         pairs = saved(pairs.distinct())
-        found = verified(pairs)
-        links = found if links is None else links.unionAll(found)
-        gained = found.count()
-        turn, paying = turn + 1, gained > PAYING * pairs.count()
-        del lists, open_lists, apart, pairs, found
-        release(docs.sparkSession)
+        compared = saved(fragment_overlaps(pairs, segments).select(
+            "a", "b", (F.col("overlap") * 100 >= (F.col("n1") + F.col("n2") - F.col("overlap")) * percent).alias("similar")))
+        found = compared.where("similar").select("a", "b")
+        tried, gained = compared.agg(F.count("*"), F.count_if("similar")).first()
+        turn, paying = turn + 1, gained > PAYING * tried
         if gained:
+            links = found if components is None else components.toDF("a", "b").unionAll(found)
             components = connected_components(links).withColumnRenamed("node", "doc_id")
         if last:
             break
+        labelled = open_lists.select("shingle", "doc_id", "n", "m", "left", "component")
         if gained:
-            labelled = saved(prefix.join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")))
+            labelled = saved(labelled.drop("component").join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")))
+        del lists, open_lists, apart, pairs, compared, found
+        release(docs.sparkSession)
     return components
 
 

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from bayledger.llm import (decontamination, exact_dedup, line_dedup, near_duplicates, pseudonyms, quality, source_mix,
+from bayledger.llm import (components, decontamination, exact_dedup, line_dedup, near_duplicates, pseudonyms, quality, source_mix,
                            substring_dedup, toxicity, web_archive)
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, seed long, hashes string"
@@ -324,3 +324,17 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, docs):
         assert kept.columns == docs.columns, name
         assert kept.where("doc_id = 36").count() == 1, name
     assert corpus_pipeline.run(spark, folder).count() > 100
+
+
+def test_components_of_chains_stars_and_repeated_links_take_few_rounds(spark, monkeypatch):
+    order = random.Random(3).sample(range(1000, 1400), 400)
+    links = [*zip(order, order[1:]), *((5000, i) for i in range(1, 300)), *((400, i) for i in range(401, 600)), (7, 7), (5000, 1)]
+    group = {x: x for link in links for x in link}
+    for _ in range(400):
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    stored = []
+    monkeypatch.setattr(components, "saved", lambda df: stored.append(1) or df.checkpoint())
+    found = components.connected_components(spark.createDataFrame(links, "a long, b long"))
+    assert sorted(map(tuple, found.collect())) == sorted((x, least) for x, least in group.items() if x != least)
+    assert len(stored) <= 24
