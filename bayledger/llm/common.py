@@ -30,6 +30,18 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def unsized(df: DataFrame) -> DataFrame:
+    """The same rows without what Spark estimates of their size.
+
+    Spark multiplies the estimates of both sides of a join, and a checkpoint
+    keeps the product. In a loop that joins a table with what was made from it,
+    the number's length so doubles or trebles each time, until the driver has no
+    memory for it. Rows are converted on each read: for narrow tables.
+    """
+    spark = df.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(df._jdf.toJavaRDD(), df._jdf.schema()), spark)
+
+
 def release(spark: SparkSession) -> None:
     """Lets Spark delete the shuffle files and saved tables that nothing refers to any more.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from bayledger.llm.common import saved
+from bayledger.llm.common import saved, unsized
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = saved(edges.groupBy("u").agg(F.min("v").alias("m")))
         nearer = edges.join(least, "u").select(F.expr("if(v = m, u, v)").alias("u"), F.col("m").alias("v"), F.expr("v <> m").alias("open"))
         further = least.select(F.col("u").alias("v"), F.col("m").alias("next"))
-        edges = saved(nearer.join(further, "v", "left").groupBy("u", F.coalesce("next", "v").alias("v"))
-                      .agg(F.max(F.col("open") | F.col("next").isNotNull()).alias("open")))
+        edges = unsized(saved(nearer.join(further, "v", "left").groupBy("u", F.coalesce("next", "v").alias("v"))
+                              .agg(F.max(F.col("open") | F.col("next").isNotNull()).alias("open"))))
         if not edges.agg(F.max("open")).first()[0]:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from bayledger.llm.common import (PACKED, RollingHash, WordHashes, bit_filter, blocks, bucket_count, by_id, in_filter, packed, read_table,
-                                  release, row_batch, saved, unpacked)
+                                  release, row_batch, saved, unpacked, unsized)
 from bayledger.llm.components import connected_components
 from bayledger.llm.substring_dedup import PACKED_ARROW
 
@@ -205,6 +205,7 @@ def linked_components(docs: DataFrame, sizes: DataFrame, words: int, percent: in
         labelled = open_lists.select("shingle", "doc_id", "n", "m", "left", "component")
         if gained:
             labelled = saved(labelled.drop("component").join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")))
+        labelled = unsized(labelled)
         del lists, open_lists, apart, pairs, compared, found
         release(docs.sparkSession)
     return components

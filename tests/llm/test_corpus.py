@@ -338,3 +338,11 @@ def test_components_of_chains_stars_and_repeated_links_take_few_rounds(spark, mo
     found = components.connected_components(spark.createDataFrame(links, "a long, b long"))
     assert sorted(map(tuple, found.collect())) == sorted((x, least) for x, least in group.items() if x != least)
     assert len(stored) <= 24
+
+
+def test_size_estimates_stay_small_however_many_rounds_a_component_takes(spark):
+    """Spark multiplies the estimates of joined tables; over many rounds the number itself once filled the driver's memory."""
+    chain = [(i, i + 1) for i in range(400)]
+    found = components.connected_components(spark.createDataFrame(chain, "a long, b long"))
+    assert {(r["node"], r["component"]) for r in found.collect()} == {(i, 0) for i in range(1, 401)}
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 80
