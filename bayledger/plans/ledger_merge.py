@@ -12,9 +12,10 @@ account number counts as P&L).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.dims import bounded_broadcast
 from ..session import checkpoint_dir
 from ..sources import workbooks
 from ..sources.month_tables import publish_months
@@ -31,30 +32,48 @@ def kind_of_account(num_col) -> F.Column:
 def ingested_rows(cells: DataFrame, overrides: DataFrame, cost_classes: DataFrame) -> DataFrame:
     """P&L and balance rows of every valid file (no scaffold) with the file's
     modification time and the row's kind. Each kind's files are indexed once;
-    the index also carries the modification time."""
+    rows take the modification time from the index."""
     pl_index = workbooks.file_index(cells, workbooks.PL)
     bal_index = workbooks.file_index(cells, workbooks.BALANCE)
     pl = workbooks.ingest_pl_workbooks(cells, overrides, cost_classes, scaffold=False,
-                                       index=pl_index)
-    bal = (workbooks.ingest_balance_workbooks(cells, overrides, scaffold=False, index=bal_index)
+                                       index=pl_index, carried=("modified",))
+    bal = (workbooks.ingest_balance_workbooks(cells, overrides, scaffold=False, index=bal_index,
+                                              carried=("modified",))
            .withColumn("controllable", F.lit(None).cast("string")))
-    modified = (pl_index.select("path", "modified")
-                .unionByName(bal_index.select("path", "modified")).distinct())
-    return (pl.unionByName(bal).join(modified, "path", "left")
-            .withColumn("kind", kind_of_account(F.col("account_num"))))
+    return pl.unionByName(bal).withColumn("kind", kind_of_account(F.col("account_num")))
 
 
 def latest_file_rows(rows: DataFrame) -> DataFrame:
     """Keep, per (location, monthdt, kind), only rows of the latest file.
 
-    One window over each store-month-kind (its account rows across the files
-    that cover it, a bounded set) finds the latest file, so the ingested rows
-    are computed once.
+    The rows of each store-month-kind (its account rows across the files that
+    cover it, a bounded set) are gathered in one row, so that the ingested rows
+    are computed once and a store's and file's name travel once for all of them.
     """
-    w = Window.partitionBy("location", "monthdt", "kind")
-    latest = F.max(F.struct("modified", "path")).over(w)
-    return (rows.withColumn("_latest", latest.getField("path"))
-            .filter(F.col("path") == F.col("_latest")).drop("_latest"))
+    keys = ["location", "monthdt", "kind"]
+    rest = [c for c in rows.columns if c not in keys]
+    return (rows.groupBy(*keys)
+            .agg(F.max(F.struct("modified", "path")).alias("_latest"), F.collect_list(F.struct(*rest)).alias("_rows"))
+            .select(*keys, F.expr("inline(filter(_rows, r -> r.path = _latest.path))")))
+
+
+def _year_and_bit() -> tuple[F.Column, F.Column]:
+    """The year of a row's monthdt, and one bit for its month and kind in that year."""
+    slot = F.month("monthdt") * 2 + (F.col("kind") == "bal").cast("int")
+    return F.year("monthdt"), F.call_function("shiftleft", F.lit(1), slot)
+
+
+def without_covered(ledger: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The rows of `ledger` whose (location, monthdt, kind) has no row in `fresh`.
+
+    What `fresh` covers is put into one number per store and year, so that it
+    stays small enough to send to every task and the ledger need not be shuffled.
+    """
+    year, bit = _year_and_bit()
+    covered = bounded_broadcast(fresh.filter("location IS NOT NULL AND monthdt IS NOT NULL")
+                                .groupBy("location", year.alias("_year")).agg(F.bit_or(bit).alias("_covered")))
+    return (ledger.withColumn("_year", year).join(covered, ["location", "_year"], "left")
+            .filter(F.coalesce(F.col("_covered").bitwiseAND(bit), F.lit(0)) == 0).drop("_year", "_covered"))
 
 
 def ledger_month_replace(ledger: DataFrame, new_rows: DataFrame) -> DataFrame:
@@ -63,12 +82,10 @@ def ledger_month_replace(ledger: DataFrame, new_rows: DataFrame) -> DataFrame:
     `ledger` is the typed ledger plus its source_file; NULL locations never match.
     """
     checkpoint_dir(new_rows.sparkSession)
-    # The fresh rows feed both the anti-join and the union; save them once.
+    # The fresh rows tell what to drop and are added in its place; save them once.
     fresh = latest_file_rows(new_rows).checkpoint(eager=True)
     old = ledger.withColumn("kind", kind_of_account(F.col("account_num")))
-    covered = fresh.select("location", "monthdt", "kind").distinct()
-    kept = old.join(covered, ["location", "monthdt", "kind"], "left_anti")
-    return (kept.select("location", "monthdt", "account", "account_num", "value", "controllable",
+    return (without_covered(old, fresh).select("location", "monthdt", "account", "account_num", "value", "controllable",
                         F.col("source_file").alias("source"))
             .unionByName(fresh.select("location", "monthdt", "account", "account_num", "value",
                                       "controllable", F.col("path").alias("source"))))

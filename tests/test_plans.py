@@ -53,3 +53,24 @@ def test_broadcast_only_under_the_row_bound(spark, capsys):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in small
     assert "BroadcastHashJoin" not in large
+
+
+def exchanges(plan):
+    return len(re.findall(r"^\(\d+\) Exchange", plan, flags=re.M))
+
+
+def test_statements_gather_each_group_once(spark, capsys):
+    # One shuffle for the sums per account and month, one for all lines of a group; two more check the small map of cost classes.
+    for job, count in ((reports.pl_by_location, 4), (reports.balance_by_location, 2)):
+        plan = plan_of(job(spark, folder("sf0.001")), capsys)
+        assert exchanges(plan) == count and "SortMergeJoin" not in plan
+
+
+def test_upsert_leaves_the_old_ledger_where_it_is(spark, capsys):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")     # no automatic broadcast
+    try:
+        plan = plan_of(reports.ledger_month_replace(spark, folder("sf0.001")), capsys)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # The only shuffle sums up what the new rows cover.
+    assert exchanges(plan) == 1 and "SortMergeJoin" not in plan
