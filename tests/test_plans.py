@@ -2,10 +2,13 @@
 
 import inspect
 import re
+from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from bayledger.plans import reports
+from bayledger.operators import statements
+from bayledger.plans import ledger_merge, reports
 
 from .conftest import folder
 
@@ -59,17 +62,25 @@ def exchanges(plan):
     return len(re.findall(r"^\(\d+\) Exchange", plan, flags=re.M))
 
 
+LEDGER = "location string, monthdt date, account string, account_num int, value decimal(18,2), controllable string, source_file string"
+
+
 def test_statements_gather_each_group_once(spark, capsys):
+    rows = spark.createDataFrame([], LEDGER)
+    classes = spark.createDataFrame([("7100 Rent", "Controllable")], "account string, controllable string")
     # One shuffle for the sums per account and month, one for all lines of a group; two more check the small map of cost classes.
-    for job, count in ((reports.pl_by_location, 4), (reports.balance_by_location, 2)):
-        plan = plan_of(job(spark, folder("sf0.001")), capsys)
+    for statement, count in ((statements.balance_by_location(rows), 2), (statements.pl_by_location(rows, classes), 4)):
+        plan = plan_of(statement, capsys)
         assert exchanges(plan) == count and "SortMergeJoin" not in plan
 
 
 def test_upsert_leaves_the_old_ledger_where_it_is(spark, capsys):
+    old = spark.createDataFrame([], LEDGER)
+    new = (spark.createDataFrame([("A", date(2024, 1, 1), "4100 Sales", 4100, None, None, "a.xlsx")], LEDGER)
+           .withColumnRenamed("source_file", "path").withColumns({"kind": F.lit("pl"), "modified": F.current_timestamp()}))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")     # no automatic broadcast
     try:
-        plan = plan_of(reports.ledger_month_replace(spark, folder("sf0.001")), capsys)
+        plan = plan_of(ledger_merge.ledger_month_replace(old, new), capsys)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     # The only shuffle sums up what the new rows cover.
